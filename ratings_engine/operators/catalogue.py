@@ -1,0 +1,124 @@
+"""Keyed merges: the current catalogue listing per ISBN and the current rating per reader and edition.
+
+Both merges are one ``groupBy`` on the key with order-independent
+aggregates (``max`` or ``min`` over a struct key, ``sum`` of counts), so the
+result does not depend on batch boundaries or arrival order, and applying
+the same rows to a table built from them again changes nothing.
+"""
+
+from __future__ import annotations
+
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+from ratings_engine.functions.columns import present
+
+LISTING_FIELDS = [
+    "title",
+    "author",
+    "year_of_publication",
+    "publisher",
+    "image_url_s",
+    "image_url_m",
+    "image_url_l",
+]
+CATALOGUE_COLUMNS = ["isbn", *LISTING_FIELDS, "source"]
+
+
+def initial_catalogue(books: DataFrame) -> DataFrame:
+    """Catalogue rows as candidates for the merge; they carry no delivery position."""
+    return books.select(
+        "isbn",
+        *LISTING_FIELDS,
+        F.lit("books").alias("source"),
+        F.lit(None).cast("string").alias("file_name"),
+        F.lit(None).cast("bigint").alias("line_no"),
+    )
+
+
+def feed_candidates(parsed_feed: DataFrame) -> DataFrame:
+    """Parsed delivery lines as merge candidates, with their delivery position."""
+    return parsed_feed.select(
+        "isbn",
+        "title",
+        "author",
+        F.col("year_text").alias("year_of_publication"),
+        "publisher",
+        "image_url_s",
+        "image_url_m",
+        "image_url_l",
+        F.lit("feed").alias("source"),
+        "file_name",
+        "line_no",
+    )
+
+
+def merge_catalogue(current: DataFrame, parsed_feed: DataFrame) -> DataFrame:
+    """One listing per ISBN: the delivered line with the greatest (file_name, line_no) wins.
+
+    An ISBN without deliveries keeps its catalogue listing that is least by
+    its fields in order, NULLs last.  Stored rows keep their delivery position
+    so a later merge of an older file cannot overturn a newer one.
+    """
+    rows = current.unionByName(feed_candidates(parsed_feed))
+    payload = [F.col(c) for c in LISTING_FIELDS]
+    delivered = F.col("file_name").isNotNull()
+    feed_key = F.struct(F.col("file_name"), F.col("line_no"), *payload)
+    books_key = F.struct(*[x for c in LISTING_FIELDS for x in (F.col(c).isNull(), F.col(c))])
+    merged = rows.groupBy("isbn").agg(
+        F.max(F.when(delivered, feed_key)).alias("_f"),
+        F.min(F.when(~delivered, F.struct(books_key.alias("k"), F.struct(*payload).alias("v")))).alias("_b"),
+    )
+    chosen = {
+        c: F.when(F.col("_f").isNotNull(), F.col(f"_f.{c}")).otherwise(F.col(f"_b.v.{c}")) for c in LISTING_FIELDS
+    }
+    return merged.select(
+        "isbn",
+        *[chosen[c].alias(c) for c in LISTING_FIELDS],
+        F.when(F.col("_f").isNotNull(), F.lit("feed")).otherwise(F.lit("books")).alias("source"),
+        F.col("_f.file_name").alias("file_name"),
+        F.col("_f.line_no").alias("line_no"),
+    )
+
+
+LATEST_COLUMNS = ["user_id", "isbn", "rating", "rated_at", "ingested_at", "n_rows"]
+
+
+def _latest_key() -> F.Column:
+    """Struct ordering rows of one pair: rated_at (NULL lowest), ingested_at, rating (NULL and NaN lowest)."""
+    ok = present(F.col("rating"))
+    return F.struct(
+        F.col("rated_at").isNotNull().alias("k1"),
+        F.col("rated_at").alias("k2"),
+        F.col("ingested_at").alias("k3"),
+        ok.alias("k4"),
+        F.when(ok, F.col("rating")).alias("k5"),
+        F.col("rating").alias("rating"),
+        F.col("rated_at").alias("rated_at"),
+        F.col("ingested_at").alias("ingested_at"),
+    )
+
+
+def reduce_latest(rows: DataFrame) -> DataFrame:
+    """Rating rows (raw, or already reduced with ``n_rows``) reduced to one current row per pair."""
+    if "n_rows" not in rows.columns:
+        rows = rows.withColumn("n_rows", F.lit(1).cast("bigint"))
+    merged = rows.groupBy("user_id", "isbn").agg(
+        F.max(_latest_key()).alias("_m"), F.sum("n_rows").cast("bigint").alias("n_rows")
+    )
+    return merged.select(
+        "user_id",
+        "isbn",
+        F.col("_m.rating").alias("rating"),
+        F.col("_m.rated_at").alias("rated_at"),
+        F.col("_m.ingested_at").alias("ingested_at"),
+        "n_rows",
+    )
+
+
+def merge_latest(current: DataFrame | None, new_rows: DataFrame) -> DataFrame:
+    """Upsert new rating rows into a current-rating table: newer rows replace, older ones only count."""
+    reduced = reduce_latest(new_rows.select("user_id", "isbn", "rating", "rated_at", "ingested_at"))
+    if current is None:
+        return reduced
+    return reduce_latest(current.select(*LATEST_COLUMNS).unionByName(reduced))
