@@ -119,23 +119,14 @@ def top_k(pairs: DataFrame, k: int) -> DataFrame:
     return pairs.withColumn("rank", F.row_number().over(_rank_window())).where(F.col("rank") <= F.lit(k))
 
 
-def nearest(
+def nearest_from_dots(
     items: DataFrame,
-    vectors: DataFrame,
+    dots: DataFrame,
     k: int = DEFAULT_K,
     queries: DataFrame | None = None,
     item: str = "title",
-    feature: str = "user_id",
-    value: str = "value",
-    max_items_per_task: int = MAX_ITEMS_PER_TASK,
 ) -> DataFrame:
-    """The ``min(k, n_items - 1)`` nearest other items of each (query) item.
-
-    ``items`` lists every item of the matrix, zero vectors included;
-    ``vectors`` is :func:`item_vectors` of the same matrix.  Returns
-    ``(item, rank, neighbour, distance)`` with ``rank`` from 1.
-    """
-    dots = pair_dots(vectors, queries, item, feature, value, max_items_per_task)
+    """Rank neighbours from pair dot products (:func:`pair_dots`), padding with distance-1 items."""
     real = top_k(distances(dots), k).select("a", "b", "distance")
 
     # The first k + 1 items in tie-break order: a bounded list (k + 1 names)
@@ -161,6 +152,26 @@ def nearest(
     )
 
 
+def nearest(
+    items: DataFrame,
+    vectors: DataFrame,
+    k: int = DEFAULT_K,
+    queries: DataFrame | None = None,
+    item: str = "title",
+    feature: str = "user_id",
+    value: str = "value",
+    max_items_per_task: int = MAX_ITEMS_PER_TASK,
+) -> DataFrame:
+    """The ``min(k, n_items - 1)`` nearest other items of each (query) item.
+
+    ``items`` lists every item of the matrix, zero vectors included;
+    ``vectors`` is :func:`item_vectors` of the same matrix.  Returns
+    ``(item, rank, neighbour, distance)`` with ``rank`` from 1.
+    """
+    dots = pair_dots(vectors, queries, item, feature, value, max_items_per_task)
+    return nearest_from_dots(items, dots, k, queries, item)
+
+
 def cosine_distances(vectors: DataFrame, item: str = "title", feature: str = "user_id", value: str = "value") -> DataFrame:
     """Distance of every ordered pair of distinct items that share a feature."""
     d = distances(pair_dots(vectors, None, item, feature, value))

@@ -21,6 +21,7 @@ from ratings_engine.operators import (
     prepare,
     quality,
     recommend,
+    refresh,
     similarity,
 )
 from ratings_engine.sources import feed, sinks, store, tables
@@ -435,6 +436,40 @@ def attribute_recommendations(spark: SparkSession, data_dir: str, k: int = K) ->
     return recommend.attribute_recommendations(requests, books, neighbours)
 
 
+def _store_state(spark: SparkSession, root: str, state: refresh.NeighbourState) -> refresh.NeighbourState:
+    """Write the three state tables under one snapshot name and return frames over the stored rows."""
+    name = store.new_snapshot_name()
+    parts = {}
+    for part in ("cells", "dots", "neighbours"):
+        df = getattr(state, part)
+        path = store.write_snapshot(df, f"{root}/{part}", name)
+        parts[part] = spark.read.schema(df.schema).parquet(path)
+    return refresh.NeighbourState(**parts)
+
+
+def neighbour_table_refresh(
+    spark: SparkSession, data_dir: str, min_ratings: int = MIN_RATINGS, k: int = K, cut_us: int | None = None
+) -> DataFrame:
+    """Build the neighbour table from rows ingested up to a cut time, then refresh it with the rest.
+
+    The cut defaults to the 90th percentile of ``ingested_at``.  The refresh
+    reads the stored state and only the new rows, recomputes the pairs of
+    titles whose vectors changed, and stores the new table as a new snapshot.
+    """
+    ratings, books = _inputs(spark, data_dir, "ratings", "books")
+    arrival = F.unix_micros("ingested_at")
+    if cut_us is None:
+        cut_us = ratings.agg(F.percentile_approx(arrival, 0.9, 10000)).first()[0]
+    root = _table_dir(spark, data_dir, f"neighbour_state_m{min_ratings}_k{k}")
+    if cut_us is None:
+        stored = _store_state(spark, root, refresh.build_state(ratings.limit(0), books, min_ratings, k))
+    else:
+        stored = _store_state(spark, root, refresh.build_state(ratings.where(arrival <= F.lit(cut_us)), books, min_ratings, k))
+    new_rows = ratings.where(arrival > F.lit(cut_us)) if cut_us is not None else ratings
+    refreshed = _store_state(spark, root, refresh.refresh_state(stored, new_rows, books, min_ratings, k))
+    return refreshed.neighbours
+
+
 # ---------------------------------------------------------------- request monitoring
 
 
