@@ -47,7 +47,10 @@ def item_vectors(cells: DataFrame, item: str = "title", feature: str = "user_id"
     return nonzero.join(item_norms(nonzero, item, value), item, "inner").select(item, feature, value, "norm")
 
 
-def _salted(vectors: DataFrame, item: str, feature: str, max_items_per_task: int) -> DataFrame:
+def salted_vectors(vectors: DataFrame, feature: str = "user_id", max_items_per_task: int = MAX_ITEMS_PER_TASK) -> DataFrame:
+    """Vectors with ``_salts``: how many tasks share the pairs of each feature's items."""
+    if "_salts" in vectors.columns:
+        return vectors
     degrees = vectors.groupBy(feature).agg(
         F.greatest(F.lit(1), F.ceil(F.count(F.lit(1)) / F.lit(max_items_per_task)).cast("int")).alias("_salts")
     )
@@ -64,12 +67,13 @@ def pair_dots(
 ) -> DataFrame:
     """Dot products of item pairs that share a feature: ``(a, b, dot, norm_a, norm_b)``.
 
-    ``vectors`` is the output of :func:`item_vectors`.  Without ``queries``
+    ``vectors`` is the output of :func:`item_vectors`, optionally already
+    passed through :func:`salted_vectors` and stored.  Without ``queries``
     every ordered pair is returned, computed once per unordered pair and
     mirrored; with ``queries`` (a frame with an ``item`` column) only pairs
     whose first item is a query are computed.
     """
-    salted = _salted(vectors, item, feature, max_items_per_task)
+    salted = salted_vectors(vectors, feature, max_items_per_task)
     left = salted if queries is None else salted.join(queries.select(item).distinct(), item, "left_semi")
     left = left.select(
         F.col(item).alias("a"),

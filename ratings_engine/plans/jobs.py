@@ -14,7 +14,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ratings_engine.operators import (
+    approx,
     catalogue,
+    clusters,
     cohorts,
     leaderboards,
     matrix,
@@ -332,16 +334,29 @@ def attribute_matrix(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 class Popular:
-    """The popular-title matrix of one input folder, built once per job."""
+    """The popular-title matrix of one input folder, built once per job.
 
-    def __init__(self, spark: SparkSession, data_dir: str, min_ratings: int = MIN_RATINGS):
+    With ``materialize`` the cell sums and the salted vectors are written as
+    stored snapshots and read back, so the ratings are scanned and
+    aggregated once even though counts, norms, degrees and both sides of the
+    pair self-join all derive from them.
+    """
+
+    def __init__(self, spark: SparkSession, data_dir: str, min_ratings: int = MIN_RATINGS, materialize: bool = False):
         ratings, books = _inputs(spark, data_dir, "ratings", "books")
         self.ratings, self.books = ratings, books
         cells = matrix.cell_sums(ratings, books)
+        if materialize:
+            cells = store.store_and_reload(spark, cells, _table_dir(spark, data_dir, "work_cells"))
         self.counts = matrix.counts_from_cells(cells)
         self.popular = matrix.popular_titles(self.counts, min_ratings)
         self.matrix = matrix.matrix_from_cells(cells, self.popular)
-        self.vectors = similarity.item_vectors(self.matrix)
+        vectors = similarity.item_vectors(self.matrix)
+        if materialize:
+            vectors = store.store_and_reload(
+                spark, similarity.salted_vectors(vectors), _table_dir(spark, data_dir, f"work_vectors_m{min_ratings}")
+            )
+        self.vectors = vectors
 
 
 def item_vectors(spark: SparkSession, data_dir: str, min_ratings: int = MIN_RATINGS) -> DataFrame:
@@ -351,12 +366,14 @@ def item_vectors(spark: SparkSession, data_dir: str, min_ratings: int = MIN_RATI
 
 def cosine_distances(spark: SparkSession, data_dir: str, min_ratings: int = MIN_RATINGS) -> DataFrame:
     """Exact distance of every ordered pair of popular titles sharing a reader."""
-    return similarity.cosine_distances(Popular(spark, data_dir, min_ratings).vectors)
+    return similarity.cosine_distances(Popular(spark, data_dir, min_ratings, materialize=True).vectors)
 
 
-def build_neighbour_table(spark: SparkSession, data_dir: str, min_ratings: int = MIN_RATINGS, k: int = K) -> DataFrame:
+def build_neighbour_table(
+    spark: SparkSession, data_dir: str, min_ratings: int = MIN_RATINGS, k: int = K, popular: Popular | None = None
+) -> DataFrame:
     """Compute the neighbour table, store it as a new snapshot and return the stored rows."""
-    p = Popular(spark, data_dir, min_ratings)
+    p = popular or Popular(spark, data_dir, min_ratings, materialize=True)
     table = similarity.nearest(p.popular, p.vectors, k)
     return store.store_and_reload(spark, table, _table_dir(spark, data_dir, f"neighbours_m{min_ratings}_k{k}"))
 
@@ -368,7 +385,7 @@ def title_neighbour_table(spark: SparkSession, data_dir: str, min_ratings: int =
 
 def nearest_titles_for_requests(spark: SparkSession, data_dir: str, min_ratings: int = MIN_RATINGS, k: int = K) -> DataFrame:
     """Neighbours of only the popular titles that requests ask for."""
-    p = Popular(spark, data_dir, min_ratings)
+    p = Popular(spark, data_dir, min_ratings, materialize=True)
     (requests,) = _inputs(spark, data_dir, "lookup_requests")
     asked = requests.select("title").distinct().join(p.popular.select("title"), "title", "left_semi")
     return similarity.nearest(p.popular, p.vectors, k, queries=asked)
@@ -383,7 +400,7 @@ def random_title_recommendations(
     spark: SparkSession, data_dir: str, seed: int = DEFAULT_SEED, min_ratings: int = MIN_RATINGS, k: int = K
 ) -> DataFrame:
     """Neighbours of one seeded random popular title."""
-    p = Popular(spark, data_dir, min_ratings)
+    p = Popular(spark, data_dir, min_ratings, materialize=True)
     table = similarity.nearest(p.popular, p.vectors, k)
     return recommend.random_title_neighbours(table, p.popular, seed)
 
@@ -402,8 +419,8 @@ def match_requests(spark: SparkSession, data_dir: str, min_ratings: int = MIN_RA
 
 
 def _answers(spark: SparkSession, data_dir: str, min_ratings: int, k: int) -> tuple[DataFrame, DataFrame, DataFrame]:
-    p = Popular(spark, data_dir, min_ratings)
-    neighbours = build_neighbour_table(spark, data_dir, min_ratings, k)
+    p = Popular(spark, data_dir, min_ratings, materialize=True)
+    neighbours = build_neighbour_table(spark, data_dir, min_ratings, k, popular=p)
     (requests,) = _inputs(spark, data_dir, "lookup_requests")
     details = recommend.title_details(p.ratings, p.books, p.popular)
     answers = recommend.answer_requests(recommend.seed_requests(requests, p.popular), neighbours, details)
@@ -470,6 +487,34 @@ def neighbour_table_refresh(
     return refreshed.neighbours
 
 
+def title_similarity_clusters(spark: SparkSession, data_dir: str, min_ratings: int = MIN_RATINGS, k: int = K) -> DataFrame:
+    """Families of similar popular titles: connected components of the neighbour graph.
+
+    Neighbour rows at a rounded distance below 1 are undirected edges.
+    """
+    store.work_root(spark)
+    p = Popular(spark, data_dir, min_ratings, materialize=True)
+    table = build_neighbour_table(spark, data_dir, min_ratings, k, popular=p)
+    edges = table.where(F.round("distance", similarity.ROUND_PLACES) < F.lit(1.0)).select(
+        F.col("title").alias("u"), F.col("neighbour").alias("v")
+    )
+    return clusters.components(p.popular.select("title"), edges)
+
+
+def approx_distinct_raters(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Estimated distinct readers per title from a HyperLogLog sketch per title."""
+    ratings, books = _inputs(spark, data_dir, "ratings", "books")
+    return approx.approx_distinct_raters(prepare.titled_explicit_ratings(ratings, books))
+
+
+def approx_most_rated_titles(spark: SparkSession, data_dir: str, n: int = 10) -> DataFrame:
+    """The most-rated titles by explicit rows, estimated with mergeable bounded summaries."""
+    ratings, books = _inputs(spark, data_dir, "ratings", "books")
+    return approx.approx_top_titles(prepare.titled_explicit_ratings(ratings, books), n).select(
+        "rank", "title", "est_ratings"
+    )
+
+
 # ---------------------------------------------------------------- request monitoring
 
 

@@ -236,8 +236,8 @@ def stream_lookup_requests(
     checkpointed state, so a redelivered request is never answered twice.
     """
     base = _stream_dir(spark, data_dir, f"lookup_requests_m{min_ratings}_k{k}")
-    p = jobs.Popular(spark, data_dir, min_ratings)
-    neighbours = jobs.build_neighbour_table(spark, data_dir, min_ratings, k)
+    p = jobs.Popular(spark, data_dir, min_ratings, materialize=True)
+    neighbours = jobs.build_neighbour_table(spark, data_dir, min_ratings, k, popular=p)
     details = recommend.title_details(p.ratings, p.books, p.popular)
     requests = read_stream(spark, data_dir, "lookup_requests", max_files_per_trigger)
     answers = recommend.answer_requests(recommend.seed_requests(requests, p.popular), neighbours, details)
