@@ -453,15 +453,15 @@ def attribute_recommendations(spark: SparkSession, data_dir: str, k: int = K) ->
     return recommend.attribute_recommendations(requests, books, neighbours)
 
 
-def _store_state(spark: SparkSession, root: str, state: refresh.NeighbourState) -> refresh.NeighbourState:
-    """Write the three state tables under one snapshot name and return frames over the stored rows."""
+def _keeper(spark: SparkSession, root: str):
+    """Store each intermediate of one build or refresh under one snapshot name, return the stored rows."""
     name = store.new_snapshot_name()
-    parts = {}
-    for part in ("cells", "dots", "neighbours"):
-        df = getattr(state, part)
+
+    def keep(df: DataFrame, part: str) -> DataFrame:
         path = store.write_snapshot(df, f"{root}/{part}", name)
-        parts[part] = spark.read.schema(df.schema).parquet(path)
-    return refresh.NeighbourState(**parts)
+        return spark.read.schema(df.schema).parquet(path)
+
+    return keep
 
 
 def neighbour_table_refresh(
@@ -479,11 +479,11 @@ def neighbour_table_refresh(
         cut_us = ratings.agg(F.percentile_approx(arrival, 0.9, 10000)).first()[0]
     root = _table_dir(spark, data_dir, f"neighbour_state_m{min_ratings}_k{k}")
     if cut_us is None:
-        stored = _store_state(spark, root, refresh.build_state(ratings.limit(0), books, min_ratings, k))
+        old_rows, new_rows = ratings.limit(0), ratings
     else:
-        stored = _store_state(spark, root, refresh.build_state(ratings.where(arrival <= F.lit(cut_us)), books, min_ratings, k))
-    new_rows = ratings.where(arrival > F.lit(cut_us)) if cut_us is not None else ratings
-    refreshed = _store_state(spark, root, refresh.refresh_state(stored, new_rows, books, min_ratings, k))
+        old_rows, new_rows = ratings.where(arrival <= F.lit(cut_us)), ratings.where(arrival > F.lit(cut_us))
+    stored = refresh.build_state(old_rows, books, min_ratings, k, keep=_keeper(spark, root))
+    refreshed = refresh.refresh_state(stored, new_rows, books, min_ratings, k, keep=_keeper(spark, root))
     return refreshed.neighbours
 
 
