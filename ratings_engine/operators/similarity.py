@@ -64,24 +64,19 @@ def pair_dots(
     feature: str = "user_id",
     value: str = "value",
     max_items_per_task: int = MAX_ITEMS_PER_TASK,
+    both_directions: bool = True,
 ) -> DataFrame:
     """Dot products of item pairs that share a feature: ``(a, b, dot, norm_a, norm_b)``.
 
     ``vectors`` is the output of :func:`item_vectors`, optionally already
     passed through :func:`salted_vectors` and stored.  Without ``queries``
     every ordered pair is returned, computed once per unordered pair and
-    mirrored; with ``queries`` (a frame with an ``item`` column) only pairs
-    whose first item is a query are computed.
+    mirrored.  With ``queries`` (a frame with an ``item`` column) only pairs
+    with a query item are computed: ``(query, other)`` rows, plus the mirrored
+    rows when ``both_directions`` is set.  With ``both_directions=False`` a
+    pair of two queries appears once, in one direction.
     """
     salted = salted_vectors(vectors, feature, max_items_per_task)
-    left = salted if queries is None else salted.join(queries.select(item).distinct(), item, "left_semi")
-    left = left.select(
-        F.col(item).alias("a"),
-        F.col(feature).alias("_f"),
-        F.col(value).alias("va"),
-        F.col("norm").alias("norm_a"),
-        F.pmod(F.xxhash64(F.col(item)), F.col("_salts")).cast("int").alias("_salt"),
-    )
     right = salted.select(
         F.col(item).alias("b"),
         F.col(feature).alias("_f"),
@@ -89,7 +84,23 @@ def pair_dots(
         F.col("norm").alias("norm_b"),
         F.explode(F.sequence(F.lit(0), F.col("_salts") - F.lit(1))).alias("_salt"),
     )
-    cond = F.col("a") < F.col("b") if queries is None else F.col("a") != F.col("b")
+    if queries is None:
+        left_rows = salted
+        cond = F.col("a") < F.col("b")
+    else:
+        asked = queries.select(F.col(item)).distinct()
+        left_rows = salted.join(asked, item, "left_semi")
+        flags = asked.select(F.col(item).alias("b"), F.lit(True).alias("_bq"))
+        right = right.join(flags, "b", "left")
+        # A pair of two queries is computed once (a < b); a query with any other item once.
+        cond = (F.col("a") != F.col("b")) & (F.col("_bq").isNull() | (F.col("a") < F.col("b")))
+    left = left_rows.select(
+        F.col(item).alias("a"),
+        F.col(feature).alias("_f"),
+        F.col(value).alias("va"),
+        F.col("norm").alias("norm_a"),
+        F.pmod(F.xxhash64(F.col(item)), F.col("_salts")).cast("int").alias("_salt"),
+    )
     dots = (
         left.join(right, ["_f", "_salt"], "inner")
         .where(cond)
@@ -100,12 +111,16 @@ def pair_dots(
             F.first("norm_b").alias("norm_b"),
         )
     )
+    if queries is not None and not both_directions:
+        return dots
+    mirrored = dots.select(
+        F.col("b").alias("a"), F.col("a").alias("b"), "dot", F.col("norm_b").alias("norm_a"), F.col("norm_a").alias("norm_b")
+    )
+    both = dots.unionByName(mirrored)
     if queries is None:
-        mirrored = dots.select(
-            F.col("b").alias("a"), F.col("a").alias("b"), "dot", F.col("norm_b").alias("norm_a"), F.col("norm_a").alias("norm_b")
-        )
-        dots = dots.unionByName(mirrored)
-    return dots
+        return both
+    # Keep the rows whose first item is a query.
+    return both.join(queries.select(F.col(item).alias("a")).distinct(), "a", "left_semi")
 
 
 def distances(dots: DataFrame) -> DataFrame:
