@@ -183,8 +183,8 @@ def reader_activity(ratings: DataFrame, users: DataFrame) -> DataFrame:
 def rating_value_histogram(ratings: DataFrame) -> DataFrame:
     """Rows per distinct rating value (NULL one value, every NaN one value) and their share."""
     counts = ratings.groupBy("rating").agg(F.count(F.lit(1)).alias("n_rows"))
-    total = F.sum("n_rows").over(Window.partitionBy(F.lit(0)))
-    return counts.select("rating", "n_rows", (F.col("n_rows") / total).alias("share"))
+    total = ratings.count()
+    return counts.select("rating", "n_rows", (F.col("n_rows") / F.lit(float(total))).alias("share"))
 
 
 def preview_rows(books: DataFrame, n: int = 5) -> DataFrame:
