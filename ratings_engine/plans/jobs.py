@@ -17,6 +17,7 @@ from ratings_engine.operators import (
     approx,
     catalogue,
     clusters,
+    factors,
     cohorts,
     leaderboards,
     matrix,
@@ -515,6 +516,15 @@ def approx_most_rated_titles(spark: SparkSession, data_dir: str, n: int = 10) ->
     )
 
 
+def factor_title_neighbours(spark: SparkSession, data_dir: str, min_ratings: int = MIN_RATINGS, k: int = K) -> DataFrame:
+    """Nearest co-rated popular titles in a learned ALS factor space."""
+    store.work_root(spark)
+    p = Popular(spark, data_dir, min_ratings, materialize=True)
+    model, titles, _ = factors.fit_factors(p.matrix)
+    learned = store.store_and_reload(spark, factors.title_factors(model, titles), _table_dir(spark, data_dir, f"title_factors_m{min_ratings}"))
+    return factors.factor_neighbours(learned, p.vectors, k)
+
+
 # ---------------------------------------------------------------- request monitoring
 
 
