@@ -14,6 +14,10 @@ RECOMMENDED_CONF = {
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.coalescePartitions.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",
+    # Start with many shuffle partitions and let adaptive execution merge them
+    # to about 256 MB each; read input splits of the same size.
+    "spark.sql.adaptive.advisoryPartitionSizeInBytes": "256m",
+    "spark.sql.files.maxPartitionBytes": "256m",
     # Timestamps are UTC instants; day boundaries are UTC days.
     "spark.sql.session.timeZone": "UTC",
     "spark.sql.ansi.enabled": "true",

@@ -130,3 +130,16 @@ def test_plan_has_no_product_and_no_python(spark):
     assert "Python" not in plan
     assert "WindowGroupLimit" in plan
     assert cells_df.where(F.col("value") > 0).count() > 0
+
+
+def test_result_ignores_partitioning_and_row_order(spark):
+    rng = np.random.default_rng(13)
+    items, cells = random_matrix(rng, 16, 30, 0.2)
+    base = spark_neighbours(spark, items, cells, 5)
+    before = spark.conf.get("spark.sql.shuffle.partitions")
+    try:
+        spark.conf.set("spark.sql.shuffle.partitions", "3")
+        shuffled = list(reversed(cells))
+        assert spark_neighbours(spark, items, shuffled, 5) == base
+    finally:
+        spark.conf.set("spark.sql.shuffle.partitions", before)
