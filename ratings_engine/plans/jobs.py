@@ -15,12 +15,12 @@ from pyspark.sql import functions as F
 
 from ratings_engine.operators import (
     approx,
-    catalogue,
     clusters,
     factors,
     cohorts,
     leaderboards,
     matrix,
+    merges,
     prepare,
     quality,
     recommend,
@@ -84,16 +84,16 @@ def catalogue_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
     """The catalogue with every delivery merged in: one current listing per ISBN, stored by ISBN."""
     books, lines = _inputs(spark, data_dir, "books", "catalogue_feed")
     parsed, _ = feed.split_feed(lines)
-    merged = catalogue.merge_catalogue(catalogue.initial_catalogue(books), parsed)
+    merged = merges.merge_catalogue(merges.initial_catalogue(books), parsed)
     stored = store.store_and_reload(spark, merged, _table_dir(spark, data_dir, "catalogue"))
-    return stored.select(*catalogue.CATALOGUE_COLUMNS)
+    return stored.select(*merges.CATALOGUE_COLUMNS)
 
 
 def latest_ratings(spark: SparkSession, data_dir: str) -> DataFrame:
     """Current rating per (reader, edition), merged into a keyed table."""
     (ratings,) = _inputs(spark, data_dir, "ratings")
     return store.store_and_reload(
-        spark, catalogue.merge_latest(None, ratings), _table_dir(spark, data_dir, "latest_ratings")
+        spark, merges.merge_latest(None, ratings), _table_dir(spark, data_dir, "latest_ratings")
     )
 
 
@@ -465,15 +465,9 @@ def _keeper(spark: SparkSession, root: str):
     return keep
 
 
-def neighbour_table_refresh(
-    spark: SparkSession, data_dir: str, min_ratings: int = MIN_RATINGS, k: int = K, cut_us: int | None = None
-) -> DataFrame:
-    """Build the neighbour table from rows ingested up to a cut time, then refresh it with the rest.
-
-    The cut defaults to the 90th percentile of ``ingested_at``.  The refresh
-    reads the stored state and only the new rows, recomputes the pairs of
-    titles whose vectors changed, and stores the new table as a new snapshot.
-    """
+def _build_then_refresh(
+    spark: SparkSession, data_dir: str, min_ratings: int, k: int, cut_us: int | None
+) -> tuple[refresh.NeighbourState, refresh.NeighbourState]:
     ratings, books = _inputs(spark, data_dir, "ratings", "books")
     arrival = F.unix_micros("ingested_at")
     if cut_us is None:
@@ -485,7 +479,27 @@ def neighbour_table_refresh(
         old_rows, new_rows = ratings.where(arrival <= F.lit(cut_us)), ratings.where(arrival > F.lit(cut_us))
     stored = refresh.build_state(old_rows, books, min_ratings, k, keep=_keeper(spark, root))
     refreshed = refresh.refresh_state(stored, new_rows, books, min_ratings, k, keep=_keeper(spark, root))
-    return refreshed.neighbours
+    return stored, refreshed
+
+
+def neighbour_table_refresh(
+    spark: SparkSession, data_dir: str, min_ratings: int = MIN_RATINGS, k: int = K, cut_us: int | None = None
+) -> DataFrame:
+    """Build the neighbour table from rows ingested up to a cut time, then refresh it with the rest.
+
+    The cut defaults to the 90th percentile of ``ingested_at``.  The refresh
+    reads the stored state and only the new rows, recomputes the pairs of
+    titles whose vectors changed, and stores the new table as a new snapshot.
+    """
+    return _build_then_refresh(spark, data_dir, min_ratings, k, cut_us)[1].neighbours
+
+
+def title_neighbour_changes(
+    spark: SparkSession, data_dir: str, min_ratings: int = MIN_RATINGS, k: int = K, cut_us: int | None = None
+) -> DataFrame:
+    """Titles whose neighbour list a refresh changed, so cached answers for them can be dropped."""
+    stored, refreshed = _build_then_refresh(spark, data_dir, min_ratings, k, cut_us)
+    return refresh.neighbour_changes(stored.neighbours, refreshed.neighbours)
 
 
 def title_similarity_clusters(spark: SparkSession, data_dir: str, min_ratings: int = MIN_RATINGS, k: int = K) -> DataFrame:

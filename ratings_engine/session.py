@@ -27,16 +27,13 @@ RECOMMENDED_CONF = {
 }
 
 
-def build_session(master: str | None = None, app_name: str = "ratings_engine", **conf: str) -> SparkSession:
-    """A session with :data:`RECOMMENDED_CONF` plus any overrides in ``conf``.
-
-    Keyword names use ``_`` for ``.`` (``spark_sql_shuffle_partitions="8"``).
-    """
+def build_session(master: str | None = None, app_name: str = "ratings_engine", conf: dict[str, str] | None = None) -> SparkSession:
+    """A session with :data:`RECOMMENDED_CONF` plus any overrides in ``conf``."""
     builder = SparkSession.builder.appName(app_name)
     if master:
         builder = builder.master(master)
     settings = dict(RECOMMENDED_CONF)
-    settings.update({k.replace("_", "."): v for k, v in conf.items()})
+    settings.update(conf or {})
     for key, value in settings.items():
         builder = builder.config(key, value)
     return builder.getOrCreate()

@@ -25,7 +25,7 @@ from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 
 from ratings_engine import __version__
 from ratings_engine.functions.columns import explicit
-from ratings_engine.operators import catalogue, matrix, prepare, recommend
+from ratings_engine.operators import matrix, merges, prepare, recommend
 from ratings_engine.plans import jobs
 from ratings_engine.sources import feed, store, tables
 
@@ -83,9 +83,9 @@ def stream_latest_ratings(spark: SparkSession, data_dir: str, max_files_per_trig
     base = _stream_dir(spark, data_dir, "latest_ratings")
     table = f"{base}/table"
     rows = read_stream(spark, data_dir, "ratings", max_files_per_trigger)
-    body = _snapshot_batches(spark, table, lambda prev, batch, _: catalogue.merge_latest(prev, batch))
+    body = _snapshot_batches(spark, table, lambda prev, batch, _: merges.merge_latest(prev, batch))
     _run(rows.writeStream.foreachBatch(body), f"{base}/checkpoint")
-    return store.read_latest(spark, table).select(*catalogue.LATEST_COLUMNS)
+    return store.read_latest(spark, table).select(*merges.LATEST_COLUMNS)
 
 
 def _titled_explicit_stream(spark: SparkSession, data_dir: str, max_files_per_trigger: int | None) -> DataFrame:
@@ -208,15 +208,15 @@ def stream_catalogue_feed(spark: SparkSession, data_dir: str, max_files_per_trig
     def build(previous, batch, batch_id):
         parsed, broken = feed.split_feed(batch)
         store.write_snapshot(broken, quarantine_dir, store.batch_snapshot_name(batch_id))
-        current = previous if previous is not None else catalogue.initial_catalogue(books)
-        return catalogue.merge_catalogue(current, parsed)
+        current = previous if previous is not None else merges.initial_catalogue(books)
+        return merges.merge_catalogue(current, parsed)
 
     lines = read_stream(spark, data_dir, "catalogue_feed", max_files_per_trigger)
     _run(lines.writeStream.foreachBatch(_snapshot_batches(spark, table, build)), f"{base}/checkpoint")
     stored = store.read_latest(spark, table)
     if stored is None:
-        stored = catalogue.initial_catalogue(books)
-    return stored.select(*catalogue.CATALOGUE_COLUMNS)
+        stored = merges.initial_catalogue(books)
+    return stored.select(*merges.CATALOGUE_COLUMNS)
 
 
 # ---------------------------------------------------------------- lookup requests
