@@ -376,7 +376,17 @@ def build_neighbour_table(
     """Compute the neighbour table, store it as a new snapshot and return the stored rows."""
     p = popular or Popular(spark, data_dir, min_ratings, materialize=True)
     table = similarity.nearest(p.popular, p.vectors, k)
-    return store.store_and_reload(spark, table, _table_dir(spark, data_dir, f"neighbours_m{min_ratings}_k{k}"))
+    return store.store_and_reload(spark, table, _neighbour_dir(spark, data_dir, min_ratings, k))
+
+
+def _neighbour_dir(spark: SparkSession, data_dir: str, min_ratings: int, k: int) -> str:
+    return _table_dir(spark, data_dir, f"neighbours_m{min_ratings}_k{k}")
+
+
+def neighbour_table(spark: SparkSession, data_dir: str, min_ratings: int = MIN_RATINGS, k: int = K) -> DataFrame:
+    """The stored neighbour table of this input folder, built first if none is stored yet."""
+    stored = store.read_latest(spark, _neighbour_dir(spark, data_dir, min_ratings, k))
+    return stored if stored is not None else build_neighbour_table(spark, data_dir, min_ratings, k)
 
 
 def title_neighbour_table(spark: SparkSession, data_dir: str, min_ratings: int = MIN_RATINGS, k: int = K) -> DataFrame:
@@ -420,17 +430,17 @@ def match_requests(spark: SparkSession, data_dir: str, min_ratings: int = MIN_RA
 
 
 def _answers(spark: SparkSession, data_dir: str, min_ratings: int, k: int) -> tuple[DataFrame, DataFrame, DataFrame]:
-    p = Popular(spark, data_dir, min_ratings, materialize=True)
-    neighbours = build_neighbour_table(spark, data_dir, min_ratings, k, popular=p)
-    (requests,) = _inputs(spark, data_dir, "lookup_requests")
-    details = recommend.title_details(p.ratings, p.books, p.popular)
-    answers = recommend.answer_requests(recommend.seed_requests(requests, p.popular), neighbours, details)
+    ratings, books, requests = _inputs(spark, data_dir, "ratings", "books", "lookup_requests")
+    popular = matrix.popular_titles(matrix.rating_counts(ratings, books), min_ratings)
+    neighbours = neighbour_table(spark, data_dir, min_ratings, k)
+    details = recommend.title_details(ratings, books, popular)
+    answers = recommend.answer_requests(recommend.seed_requests(requests, popular), neighbours, details)
     stored = store.store_and_reload(spark, answers, _table_dir(spark, data_dir, f"recommendations_m{min_ratings}_k{k}"))
-    return stored, requests, p.popular
+    return stored, requests, popular
 
 
 def answer_lookup_requests(spark: SparkSession, data_dir: str, min_ratings: int = MIN_RATINGS, k: int = K) -> DataFrame:
-    """Answer every request from the stored neighbour table; store the recommendations table."""
+    """Answer every request from the stored neighbour table (built if missing); store the answers."""
     return _answers(spark, data_dir, min_ratings, k)[0]
 
 

@@ -22,6 +22,8 @@ import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 
+from ratings_engine import __version__
+
 SUCCESS = "_SUCCESS"
 
 
@@ -43,9 +45,13 @@ def work_root(spark: SparkSession) -> str:
 
 
 def dataset_root(spark: SparkSession, data_dir: str) -> str:
-    """Folder of the tables derived from one input folder (inputs never mix)."""
+    """Folder of the tables derived from one input folder (inputs never mix).
+
+    The engine version is part of the path, so stored tables and streaming
+    state written by another version of the code are never picked up.
+    """
     tag = hashlib.md5(data_dir.rstrip("/").encode("utf-8")).hexdigest()[:12]
-    return f"{work_root(spark)}/datasets/{tag}"
+    return f"{work_root(spark)}/ratings_engine-{__version__}/{tag}"
 
 
 def _fs(spark: SparkSession, path: str):

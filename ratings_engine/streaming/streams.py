@@ -23,7 +23,6 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 
-from ratings_engine import __version__
 from ratings_engine.functions.columns import explicit
 from ratings_engine.operators import matrix, merges, prepare, recommend
 from ratings_engine.plans import jobs
@@ -31,7 +30,7 @@ from ratings_engine.sources import feed, store, tables
 
 
 def _stream_dir(spark: SparkSession, data_dir: str, name: str) -> str:
-    return f"{store.dataset_root(spark, data_dir)}/streams-{__version__}/{name}"
+    return f"{store.dataset_root(spark, data_dir)}/streams/{name}"
 
 
 def read_stream(spark: SparkSession, data_dir: str, name: str, max_files_per_trigger: int | None = None) -> DataFrame:
@@ -236,10 +235,11 @@ def stream_lookup_requests(
     checkpointed state, so a redelivered request is never answered twice.
     """
     base = _stream_dir(spark, data_dir, f"lookup_requests_m{min_ratings}_k{k}")
-    p = jobs.Popular(spark, data_dir, min_ratings, materialize=True)
-    neighbours = jobs.build_neighbour_table(spark, data_dir, min_ratings, k, popular=p)
-    details = recommend.title_details(p.ratings, p.books, p.popular)
+    ratings, books = tables.ratings(spark, data_dir), tables.books(spark, data_dir)
+    popular = matrix.popular_titles(matrix.rating_counts(ratings, books), min_ratings)
+    neighbours = jobs.neighbour_table(spark, data_dir, min_ratings, k)
+    details = recommend.title_details(ratings, books, popular)
     requests = read_stream(spark, data_dir, "lookup_requests", max_files_per_trigger)
-    answers = recommend.answer_requests(recommend.seed_requests(requests, p.popular), neighbours, details)
+    answers = recommend.answer_requests(recommend.seed_requests(requests, popular), neighbours, details)
     _run(answers.writeStream.format("parquet").outputMode("append"), f"{base}/checkpoint", f"{base}/table")
     return spark.read.schema(answers.schema).parquet(f"{base}/table")
