@@ -14,6 +14,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from ratings_engine.sources import store
+
 MAX_ROUNDS = 64
 
 
@@ -47,16 +49,24 @@ def _same(a: DataFrame, b: DataFrame) -> bool:
     return a.exceptAll(b).limit(1).count() == 0 and b.exceptAll(a).limit(1).count() == 0
 
 
-def components(nodes: DataFrame, edges: DataFrame, node: str = "title") -> DataFrame:
+def _checkpointed(df: DataFrame, work_dir: str | None) -> DataFrame:
+    """Cut the lineage: a Parquet snapshot in ``work_dir``, else a reliable checkpoint."""
+    if work_dir is None:
+        return df.checkpoint()
+    return store.store_and_reload(df.sparkSession, df, work_dir)
+
+
+def components(nodes: DataFrame, edges: DataFrame, node: str = "title", work_dir: str | None = None) -> DataFrame:
     """``(node, cluster, size)``: cluster is the least node of the component, size its node count.
 
     ``edges`` holds undirected links as columns ``u`` and ``v``; nodes without
-    an edge form their own cluster.
+    an edge form their own cluster.  Each round's edges are stored in
+    ``work_dir`` (a shared folder) when given, else checkpointed.
     """
-    current = edges.select("u", "v").where(F.col("u") != F.col("v")).distinct().checkpoint()
+    current = _checkpointed(edges.select("u", "v").where(F.col("u") != F.col("v")).distinct(), work_dir)
     signature = _signature(current)
     for _ in range(MAX_ROUNDS):
-        nxt = small_star(large_star(current)).checkpoint()
+        nxt = _checkpointed(small_star(large_star(current)), work_dir)
         nxt_signature = _signature(nxt)
         stable = nxt_signature == signature and _same(nxt, current)
         current, signature = nxt, nxt_signature

@@ -523,7 +523,7 @@ def title_similarity_clusters(spark: SparkSession, data_dir: str, min_ratings: i
     edges = table.where(F.round("distance", similarity.ROUND_PLACES) < F.lit(1.0)).select(
         F.col("title").alias("u"), F.col("neighbour").alias("v")
     )
-    return clusters.components(p.popular.select("title"), edges)
+    return clusters.components(p.popular.select("title"), edges, work_dir=_table_dir(spark, data_dir, "work_cluster_edges"))
 
 
 def approx_distinct_raters(spark: SparkSession, data_dir: str) -> DataFrame:
