@@ -6,8 +6,10 @@ task has committed, so readers take the newest snapshot that has the marker.
 A crashed or stopped write leaves a folder without it, which readers skip:
 replacing a table is atomic, and a rerun never sees half a table.
 
-Streaming jobs name snapshots by micro-batch id, so a replayed batch after a
-restart rebuilds the same snapshot from the same predecessor.
+Streaming jobs name snapshots by micro-batch id.  A batch replayed after a
+restart finds its snapshot complete and skips it, or finds it incomplete and
+writes the same rows under a fresh suffix; nothing is ever overwritten or
+deleted.
 
 Everything lives under the shared folder the cluster names in
 ``spark.checkpoint.dir``; it is read from the session and only set when it is
@@ -84,16 +86,24 @@ def batch_snapshot_name(batch_id: int) -> str:
 
 
 def write_snapshot(df: DataFrame, table_dir: str, name: str | None = None) -> str:
-    """Write ``df`` as a new snapshot of the table and return its path.
-
-    Overwrite only ever touches the snapshot's own folder, which the caller
-    names for this write (a fresh name, or the micro-batch being replayed).
-    """
+    """Write ``df`` as a new snapshot folder of the table and return its path (never overwrites)."""
     path = f"{table_dir}/{name or new_snapshot_name()}"
-    df.write.mode("overwrite").parquet(path)
+    df.write.mode("errorifexists").parquet(path)
     return path
 
 
+def write_batch_snapshot(spark: SparkSession, df: DataFrame, table_dir: str, batch_id: int) -> str:
+    """Write the snapshot of one micro-batch once, however often the batch is replayed."""
+    name = batch_snapshot_name(batch_id)
+    done = [n for n in _complete_snapshots(spark, table_dir) if n == name or n.startswith(f"{name}-")]
+    if done:
+        return f"{table_dir}/{done[0]}"
+    fs, jpath = _fs(spark, f"{table_dir}/{name}")
+    if fs.exists(jpath):
+        name = f"{name}-{uuid.uuid4().hex[:8]}"
+    return write_snapshot(df, table_dir, name)
+
+
 def latest_snapshot(spark: SparkSession, table_dir: str, before: str | None = None) -> str | None:
     """Path of the newest complete snapshot, optionally only among names below ``before``."""
     names = _complete_snapshots(spark, table_dir)

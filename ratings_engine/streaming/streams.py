@@ -12,8 +12,8 @@ Exactly-once output comes from one of two sinks:
 * the Parquet file sink (append), whose commit log lists only files of
   committed batches;
 * ``foreachBatch`` writing a keyed snapshot table named after the batch id
-  and built from the snapshot before it, so a replayed batch rebuilds the
-  same snapshot (see :mod:`ratings_engine.sources.store`).
+  and built from the snapshot before it, written once however often the
+  batch is replayed (see :mod:`ratings_engine.sources.store`).
 """
 
 from __future__ import annotations
@@ -70,9 +70,8 @@ def _snapshot_batches(spark: SparkSession, table_dir: str, build):
     """``foreachBatch`` body: snapshot ``b-<id>`` = build(previous snapshot or None, batch rows)."""
 
     def apply(batch: DataFrame, batch_id: int) -> None:
-        name = store.batch_snapshot_name(batch_id)
-        previous = store.read_latest(spark, table_dir, before=name)
-        store.write_snapshot(build(previous, batch, batch_id), table_dir, name)
+        previous = store.read_latest(spark, table_dir, before=store.batch_snapshot_name(batch_id))
+        store.write_batch_snapshot(spark, build(previous, batch, batch_id), table_dir, batch_id)
 
     return apply
 
@@ -206,7 +205,7 @@ def stream_catalogue_feed(spark: SparkSession, data_dir: str, max_files_per_trig
 
     def build(previous, batch, batch_id):
         parsed, broken = feed.split_feed(batch)
-        store.write_snapshot(broken, quarantine_dir, store.batch_snapshot_name(batch_id))
+        store.write_batch_snapshot(spark, broken, quarantine_dir, batch_id)
         current = previous if previous is not None else merges.initial_catalogue(books)
         return merges.merge_catalogue(current, parsed)
 

@@ -17,15 +17,27 @@ def test_incomplete_snapshot_is_ignored(spark):
     assert store.read_latest(spark, table).count() == 3
 
 
-def test_replayed_batch_overwrites_only_its_own_snapshot(spark):
+def test_replayed_batch_is_written_once(spark):
     table = tempfile.mkdtemp(prefix="table-", dir="/tmp")
-    store.write_snapshot(spark.range(2), table, store.batch_snapshot_name(0))
-    store.write_snapshot(spark.range(5), table, store.batch_snapshot_name(1))
-    store.write_snapshot(spark.range(5), table, store.batch_snapshot_name(1))
+    store.write_batch_snapshot(spark, spark.range(2), table, 0)
+    first = store.write_batch_snapshot(spark, spark.range(5), table, 1)
+    assert store.write_batch_snapshot(spark, spark.range(7), table, 1) == first
     assert store.read_latest(spark, table, before=store.batch_snapshot_name(1)).count() == 2
     assert store.read_latest(spark, table).count() == 5
 
 
+def test_replay_after_a_crashed_write_uses_a_fresh_folder(spark):
+    table = tempfile.mkdtemp(prefix="table-", dir="/tmp")
+    store.write_batch_snapshot(spark, spark.range(2), table, 0)
+    # A crash left batch 1's folder without the commit marker.
+    os.makedirs(f"{table}/{store.batch_snapshot_name(1)}")
+    path = store.write_batch_snapshot(spark, spark.range(5), table, 1)
+    assert path != f"{table}/{store.batch_snapshot_name(1)}"
+    assert store.latest_snapshot(spark, table) == path
+    assert store.read_latest(spark, table, before=store.batch_snapshot_name(2)).count() == 5
+    assert store.read_latest(spark, table, before=store.batch_snapshot_name(1)).count() == 2
+
+
 def test_records_keep_null_fields(spark):
     folder = tempfile.mkdtemp(prefix="records-", dir="/tmp") + "/out"
     df = spark.createDataFrame([(1, None, [(1, None)])], "request_id bigint, message string, recs array<struct<rank:bigint,title:string>>")
