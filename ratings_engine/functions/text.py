@@ -6,24 +6,23 @@ pandas UDF; the rest of the key is plain string work on each value.
 
 from __future__ import annotations
 
-import unicodedata
-
 import pandas as pd
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 
-def _normal_key(text: str | None) -> str | None:
-    if text is None:
-        return None
-    # NFKC, Unicode lower-casing, trimmed, inner white-space runs collapsed to one space.
-    return " ".join(unicodedata.normalize("NFKC", text).lower().split())
+def normal_title(title: Column) -> Column:
+    """Title key that ignores letter case, white space and Unicode compatibility forms.
 
+    The key is the NFKC form, lower-cased by Unicode rules, trimmed, with each
+    inner run of white space replaced by one space.  The batch function is
+    defined here, not at module level, so it is shipped to the executors by
+    value and needs no import of this package there.
+    """
 
-def _normal_keys(titles: pd.Series) -> pd.Series:
-    return titles.map(_normal_key, na_action="ignore")
+    def keys(titles: pd.Series) -> pd.Series:
+        import unicodedata as ud
 
+        return titles.map(lambda t: " ".join(ud.normalize("NFKC", t).lower().split()), na_action="ignore")
 
-def normal_title(title: Column) -> Column:
-    """Title key that ignores letter case, white space and Unicode compatibility forms."""
-    return F.pandas_udf(_normal_keys, "string")(title)
+    return F.pandas_udf(keys, "string")(title)

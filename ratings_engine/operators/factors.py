@@ -21,6 +21,7 @@ RANK = 10
 MAX_ITER = 10
 REG_PARAM = 0.1
 SEED = 42
+NEIGHBOUR_SCHEMA = "title STRING, rank BIGINT, neighbour STRING, distance DOUBLE"
 
 
 def _ids(values: DataFrame, column: str, alias: str) -> DataFrame:

@@ -544,6 +544,8 @@ def factor_title_neighbours(spark: SparkSession, data_dir: str, min_ratings: int
     """Nearest co-rated popular titles in a learned ALS factor space."""
     store.work_root(spark)
     p = Popular(spark, data_dir, min_ratings, materialize=True)
+    if p.matrix.limit(1).count() == 0:
+        return spark.createDataFrame([], factors.NEIGHBOUR_SCHEMA)
     model, titles, _ = factors.fit_factors(p.matrix)
     learned = store.store_and_reload(spark, factors.title_factors(model, titles), _table_dir(spark, data_dir, f"title_factors_m{min_ratings}"))
     return factors.factor_neighbours(learned, p.vectors, k)

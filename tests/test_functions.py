@@ -7,7 +7,7 @@ import math
 from pyspark.sql import functions as F
 
 from ratings_engine.functions import age_band, band_start, canonical_isbn, cohort, explicit, isbn_valid, parse_year
-from ratings_engine.functions.text import _normal_key
+from ratings_engine.functions import normal_title
 
 NAN = float("nan")
 
@@ -50,6 +50,7 @@ def _check_digit_ok(isbn: str) -> bool:
 
 
 def test_isbn_check_matches_the_weighted_sum_rule(spark):
+    # Made-up ISBN strings: well-formed ones, near misses and dirty spellings.
     candidates = ["0306406152", "0306406153", "080442957X", "080442957x", "0000000000", "123456789X",
                   " 0306406152", "0306406152 ", "0-306-40615-2", "03064061", "030640615212", "ABCDEFGHIJ", "", None]
     got = values(spark, [(c,) for c in candidates], "i string", isbn_valid(F.col("i")))
@@ -62,10 +63,11 @@ def test_canonical_isbn_removes_spaces_hyphens_and_lower_x(spark):
     assert got == ["080442957X", "0306406152", "0306406152", None, "080442957X"]
 
 
-def test_title_key_ignores_case_space_and_compatibility_forms():
-    assert _normal_key("  The   Hobbit ") == "the hobbit"
-    assert _normal_key("ＴＨＥ　Ｈｏｂｂｉｔ") == "the hobbit"
-    assert _normal_key("Café") == _normal_key("Café")
-    assert _normal_key("already normal") == "already normal"
-    assert _normal_key(None) is None
+def test_title_key_ignores_case_space_and_compatibility_forms(spark):
+    rows = [("  The   Hobbit ",), ("ＴＨＥ　Ｈｏｂｂｉｔ",), ("the hobbit",), ("Cafe\u0301",), ("Caf\u00e9",), (None,)]
+    got = values(spark, rows, "t string", normal_title(F.col("t")))
+    assert got[:3] == ["the hobbit"] * 3
+    assert got[3] == got[4] == "café"
+    assert got[5] is None
+    assert values(spark, [(g,) for g in got[:5]], "t string", normal_title(F.col("t"))) == got[:5]
     assert math.isnan(NAN)
