@@ -53,6 +53,23 @@ def feed_candidates(parsed_feed: DataFrame) -> DataFrame:
     )
 
 
+FEED_ROW_FIELDS = ["file_name", "line_no", "isbn", "title", "author", "year_text", "publisher", "image_url_s", "image_url_m", "image_url_l"]
+
+
+def latest_delivery(parsed_feed: DataFrame) -> DataFrame:
+    """Per ISBN, the parsed delivery line with the greatest (file_name, line_no), as ``_w``.
+
+    Associative, so it also runs as a streaming aggregation; the winners feed
+    :func:`merge_catalogue` like any parsed lines.
+    """
+    return parsed_feed.groupBy("isbn").agg(F.max(F.struct(*[F.col(c) for c in FEED_ROW_FIELDS])).alias("_w"))
+
+
+def delivery_rows(winners: DataFrame) -> DataFrame:
+    """:func:`latest_delivery` output back as parsed delivery lines."""
+    return winners.select(*[F.col(f"_w.{c}").alias(c) for c in FEED_ROW_FIELDS])
+
+
 def merge_catalogue(current: DataFrame, parsed_feed: DataFrame) -> DataFrame:
     """One listing per ISBN: the delivered line with the greatest (file_name, line_no) wins.
 
@@ -99,14 +116,23 @@ def _latest_key() -> F.Column:
     )
 
 
-def reduce_latest(rows: DataFrame) -> DataFrame:
-    """Rating rows (raw, or already reduced with ``n_rows``) reduced to one current row per pair."""
+def latest_aggregate(rows: DataFrame) -> DataFrame:
+    """Per (user_id, isbn): the greatest row by :func:`_latest_key` in ``_m`` and ``n_rows``.
+
+    Input rows are raw rating rows, or rows already reduced with ``n_rows``.
+    The aggregates are associative, so the same function merges a table with
+    new rows and serves as a streaming aggregation.
+    """
     if "n_rows" not in rows.columns:
         rows = rows.withColumn("n_rows", F.lit(1).cast("bigint"))
-    merged = rows.groupBy("user_id", "isbn").agg(
+    return rows.groupBy("user_id", "isbn").agg(
         F.max(_latest_key()).alias("_m"), F.sum("n_rows").cast("bigint").alias("n_rows")
     )
-    return merged.select(
+
+
+def latest_columns(aggregated: DataFrame) -> DataFrame:
+    """Project :func:`latest_aggregate` output to the current-rating table's columns."""
+    return aggregated.select(
         "user_id",
         "isbn",
         F.col("_m.rating").alias("rating"),
@@ -116,6 +142,11 @@ def reduce_latest(rows: DataFrame) -> DataFrame:
     )
 
 
+def reduce_latest(rows: DataFrame) -> DataFrame:
+    """Rating rows (raw, or already reduced with ``n_rows``) reduced to one current row per pair."""
+    return latest_columns(latest_aggregate(rows))
+
+
 def merge_latest(current: DataFrame | None, new_rows: DataFrame) -> DataFrame:
     """Upsert new rating rows into a current-rating table: newer rows replace, older ones only count."""
     reduced = reduce_latest(new_rows.select("user_id", "isbn", "rating", "rated_at", "ingested_at"))

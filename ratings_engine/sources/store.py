@@ -120,6 +120,11 @@ def read_latest(spark: SparkSession, table_dir: str, schema=None, before: str |
     return reader.parquet(path)
 
 
+def complete_snapshot_paths(spark: SparkSession, table_dir: str) -> list[str]:
+    """Paths of every complete snapshot folder of a table, oldest first."""
+    return [f"{table_dir}/{n}" for n in _complete_snapshots(spark, table_dir)]
+
+
 def store_and_reload(spark: SparkSession, df: DataFrame, table_dir: str) -> DataFrame:
     """Write a snapshot and return a DataFrame over the stored rows (lineage cut)."""
     path = write_snapshot(df, table_dir)

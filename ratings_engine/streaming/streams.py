@@ -11,9 +11,13 @@ Exactly-once output comes from one of two sinks:
 
 * the Parquet file sink (append), whose commit log lists only files of
   committed batches;
-* ``foreachBatch`` writing a keyed snapshot table named after the batch id
-  and built from the snapshot before it, written once however often the
-  batch is replayed (see :mod:`ratings_engine.sources.store`).
+* a changelog for keyed tables: a streaming aggregation keeps the current
+  value of every key in the state store and emits, in ``update`` mode, only
+  the keys a micro-batch changed; ``foreachBatch`` writes those rows as one
+  folder per batch id, written once however often the batch is replayed
+  (see :mod:`ratings_engine.sources.store`).  The table is the newest row of
+  each key across the changelog, so a batch costs in proportion to the keys
+  it touches, not to the table.
 """
 
 from __future__ import annotations
@@ -66,24 +70,75 @@ def stream_ratings_ingest(spark: SparkSession, data_dir: str, max_files_per_trig
     return spark.read.schema(tables.RATINGS_SCHEMA).parquet(f"{base}/table")
 
 
-def _snapshot_batches(spark: SparkSession, table_dir: str, build):
-    """``foreachBatch`` body: snapshot ``b-<id>`` = build(previous snapshot or None, batch rows)."""
+def _changelog_sink(spark: SparkSession, changelog_dir: str):
+    """``foreachBatch`` body: the batch's updated keys, stamped with the batch id, written once."""
 
     def apply(batch: DataFrame, batch_id: int) -> None:
-        previous = store.read_latest(spark, table_dir, before=store.batch_snapshot_name(batch_id))
-        store.write_batch_snapshot(spark, build(previous, batch, batch_id), table_dir, batch_id)
+        stamped = batch.withColumn("_batch", F.lit(batch_id).cast("bigint"))
+        store.write_batch_snapshot(spark, stamped, changelog_dir, batch_id)
 
     return apply
 
 
+def _newest_per_key(log: DataFrame, keys: list[str]) -> DataFrame:
+    values = [c for c in log.columns if c not in keys and c != "_batch"]
+    newest = log.groupBy(*keys).agg(
+        F.max_by(F.struct(*[F.col(c) for c in values]), F.col("_batch")).alias("_v"), F.max("_batch").alias("_batch")
+    )
+    return newest.select(*keys, *[F.col(f"_v.{c}").alias(c) for c in values], "_batch")
+
+
+def _changelog_parts(spark: SparkSession, changelog_dir: str) -> list[str]:
+    """The newest compacted base (if any) and every batch folder written after it."""
+    base = store.latest_snapshot(spark, f"{changelog_dir}/compacted")
+    batches = store.complete_snapshot_paths(spark, changelog_dir)
+    if base is None:
+        return batches
+    cut = base.rsplit("/", 1)[1]
+    return [base] + [p for p in batches if p.rsplit("/", 1)[1] > cut]
+
+
+def read_changelog(spark: SparkSession, changelog_dir: str, keys: list[str], schema) -> DataFrame:
+    """The keyed table: the row of the newest batch for every key of the changelog.
+
+    ``schema`` is the aggregation's output schema, used when nothing has been
+    written yet.
+    """
+    parts = _changelog_parts(spark, changelog_dir)
+    if not parts:
+        return spark.createDataFrame([], schema)
+    return _newest_per_key(spark.read.parquet(*parts), keys).drop("_batch")
+
+
+def compact_changelog(spark: SparkSession, changelog_dir: str, keys: list[str]) -> str | None:
+    """Fold the changelog into one base snapshot so reads stop growing with the number of batches.
+
+    The base is named after the newest batch it covers; readers then take the
+    base plus only later batch folders.  Nothing is deleted.
+    """
+    parts = _changelog_parts(spark, changelog_dir)
+    if not parts:
+        return None
+    newest = parts[-1].rsplit("/", 1)[1]
+    folded = _newest_per_key(spark.read.parquet(*parts), keys)
+    existing = store.latest_snapshot(spark, f"{changelog_dir}/compacted")
+    if existing is not None and existing.rsplit("/", 1)[1] == newest:
+        return existing
+    return store.write_snapshot(folded, f"{changelog_dir}/compacted", newest)
+
+
+def _run_changelog(spark: SparkSession, aggregated: DataFrame, base: str, keys: list[str]) -> DataFrame:
+    changelog = f"{base}/changelog"
+    _run(aggregated.writeStream.outputMode("update").foreachBatch(_changelog_sink(spark, changelog)), f"{base}/checkpoint")
+    return read_changelog(spark, changelog, keys, aggregated.schema)
+
+
 def stream_latest_ratings(spark: SparkSession, data_dir: str, max_files_per_trigger: int | None = None) -> DataFrame:
-    """Keep the current rating per (reader, edition) by merging each micro-batch into the keyed table."""
+    """Keep the current rating per (reader, edition) up to date; each batch writes only the pairs it changed."""
     base = _stream_dir(spark, data_dir, "latest_ratings")
-    table = f"{base}/table"
     rows = read_stream(spark, data_dir, "ratings", max_files_per_trigger)
-    body = _snapshot_batches(spark, table, lambda prev, batch, _: merges.merge_latest(prev, batch))
-    _run(rows.writeStream.foreachBatch(body), f"{base}/checkpoint")
-    return store.read_latest(spark, table).select(*merges.LATEST_COLUMNS)
+    table = _run_changelog(spark, merges.latest_aggregate(rows), base, ["user_id", "isbn"])
+    return merges.latest_columns(table)
 
 
 def _titled_explicit_stream(spark: SparkSession, data_dir: str, max_files_per_trigger: int | None) -> DataFrame:
@@ -95,17 +150,13 @@ def _titled_explicit_stream(spark: SparkSession, data_dir: str, max_files_per_tr
 def stream_title_rating_counts(spark: SparkSession, data_dir: str, max_files_per_trigger: int | None = None) -> DataFrame:
     """Running explicit rating count and mean per title, from checkpointed aggregation state."""
     base = _stream_dir(spark, data_dir, "title_rating_counts")
-    table = f"{base}/table"
     counts = (
         _titled_explicit_stream(spark, data_dir, max_files_per_trigger)
         .groupBy("title")
         .agg(F.count(F.lit(1)).alias("n_ratings"), F.sum("rating").alias("s"))
     )
-    body = _snapshot_batches(spark, table, lambda prev, batch, _: batch)
-    _run(counts.writeStream.outputMode("complete").foreachBatch(body), f"{base}/checkpoint")
-    return store.read_latest(spark, table).select(
-        "title", "n_ratings", (F.col("s") / F.col("n_ratings")).alias("avg_rating")
-    )
+    table = _run_changelog(spark, counts, base, ["title"])
+    return table.select("title", "n_ratings", (F.col("s") / F.col("n_ratings")).alias("avg_rating"))
 
 
 CROSSING_STATE = "count LONG, smallest ARRAY<LONG>, done BOOLEAN"
@@ -174,7 +225,6 @@ def stream_daily_rating_volume(spark: SparkSession, data_dir: str, max_files_per
     not depend on arrival order; the aggregation state is one row per day.
     """
     base = _stream_dir(spark, data_dir, "daily_rating_volume")
-    table = f"{base}/table"
     rows = read_stream(spark, data_dir, "ratings", max_files_per_trigger).where(F.col("rated_at").isNotNull())
     day = F.window("rated_at", "1 day")
     on_time = F.col("ingested_at") <= F.col("w.end") + F.expr(f"INTERVAL {LATE_ALLOWANCE}")
@@ -187,9 +237,7 @@ def stream_daily_rating_volume(spark: SparkSession, data_dir: str, max_files_per
             F.count(F.when(~on_time, F.lit(1))).alias("n_late"),
         )
     )
-    body = _snapshot_batches(spark, table, lambda prev, batch, _: batch)
-    _run(volume.writeStream.outputMode("complete").foreachBatch(body), f"{base}/checkpoint")
-    stored = store.read_latest(spark, table)
+    stored = _run_changelog(spark, volume, base, ["w"])
     utc_day = F.date_from_unix_date(F.floor(F.unix_micros(F.col("w.start")) / F.lit(86_400_000_000)).cast("int"))
     return stored.select(utc_day.alias("day"), "n_ratings", "n_explicit", "n_late")
 
@@ -198,23 +246,22 @@ def stream_daily_rating_volume(spark: SparkSession, data_dir: str, max_files_per
 
 
 def stream_catalogue_feed(spark: SparkSession, data_dir: str, max_files_per_trigger: int | None = None) -> DataFrame:
-    """Parse each batch of delivery lines, quarantine broken ones and upsert the rest into the catalogue."""
+    """Apply delivery files as they arrive: quarantine broken lines, keep the newest line per ISBN.
+
+    Two queries share the stream: one appends broken lines to the quarantine
+    table, the other keeps the winning delivery per ISBN in aggregation state
+    and writes the ISBNs each batch changed.  The catalogue is the starting
+    listings merged with the winners, so a newer file always beats an older
+    one, in whatever order the files arrive.
+    """
     base = _stream_dir(spark, data_dir, "catalogue_feed")
-    table, quarantine_dir = f"{base}/catalogue", f"{base}/quarantine"
     books = tables.books(spark, data_dir)
-
-    def build(previous, batch, batch_id):
-        parsed, broken = feed.split_feed(batch)
-        store.write_batch_snapshot(spark, broken, quarantine_dir, batch_id)
-        current = previous if previous is not None else merges.initial_catalogue(books)
-        return merges.merge_catalogue(current, parsed)
-
     lines = read_stream(spark, data_dir, "catalogue_feed", max_files_per_trigger)
-    _run(lines.writeStream.foreachBatch(_snapshot_batches(spark, table, build)), f"{base}/checkpoint")
-    stored = store.read_latest(spark, table)
-    if stored is None:
-        stored = merges.initial_catalogue(books)
-    return stored.select(*merges.CATALOGUE_COLUMNS)
+    parsed, broken = feed.split_feed(lines)
+    _run(broken.writeStream.format("parquet").outputMode("append"), f"{base}/quarantine_checkpoint", f"{base}/quarantine")
+    winners = _run_changelog(spark, merges.latest_delivery(parsed), base, ["isbn"])
+    merged = merges.merge_catalogue(merges.initial_catalogue(books), merges.delivery_rows(winners))
+    return merged.select(*merges.CATALOGUE_COLUMNS)
 
 
 # ---------------------------------------------------------------- lookup requests

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from ratings_engine.plans import reference_sql
 from ratings_engine.sources import tables
 from ratings_engine.streaming import streams
-from tests.compare import diff, duck
+from tests.compare import diff, duck, norm
 
 STATIC = ["books", "users"]
 
@@ -60,6 +60,10 @@ def split_dir(spark, sf001):
     return {"dir": target, "ratings": ratings, "rest": parts[2:]}
 
 
+def normalised(df) -> list[tuple]:
+    return sorted((tuple(norm(v) for v in r) for r in df.collect()), key=repr)
+
+
 STREAM_JOBS = [
     "stream_ratings_ingest",
     "stream_latest_ratings",
@@ -97,3 +101,12 @@ def test_redelivered_requests_are_answered_once(spark, split_dir):
     assert problem is None, problem
     rerun = streams.stream_lookup_requests(spark, data_dir, max_files_per_trigger=1)
     assert rerun.count() == got.count()
+
+
+def test_compacted_changelog_reads_the_same(spark, split_dir):
+    data_dir = split_dir["dir"]
+    before = streams.stream_latest_ratings(spark, data_dir, max_files_per_trigger=1)
+    changelog = f"{streams._stream_dir(spark, data_dir, 'latest_ratings')}/changelog"
+    assert streams.compact_changelog(spark, changelog, ["user_id", "isbn"]) is not None
+    after = streams.stream_latest_ratings(spark, data_dir, max_files_per_trigger=1)
+    assert normalised(after) == normalised(before)
