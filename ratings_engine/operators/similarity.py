@@ -101,6 +101,13 @@ def pair_dots(
         F.col("norm").alias("norm_a"),
         F.pmod(F.xxhash64(F.col(item)), F.col("_salts")).cast("int").alias("_salt"),
     )
+    # The join multiplies rows (d * d per reader), so its partition count must
+    # not be shrunk from the size of its inputs: both sides are hash-partitioned
+    # on the join keys into the configured number of shuffle partitions, which
+    # adaptive execution leaves as it is, and the join reuses that partitioning.
+    n = int(vectors.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    left = left.repartition(n, "_f", "_salt")
+    right = right.repartition(n, "_f", "_salt")
     dots = (
         left.join(right, ["_f", "_salt"], "inner")
         .where(cond)
