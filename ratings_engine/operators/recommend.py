@@ -94,25 +94,31 @@ def ordered_positions(values: DataFrame, column: str, num_partitions: int | None
 def seed_requests(requests: DataFrame, popular: DataFrame) -> DataFrame:
     """Each distinct request with its seed title and whether it fell back.
 
-    The number of popular titles is one scalar read to the driver; misses then
-    join the numbered titles on ``pmod(request_id, P)`` as an equi-join.
+    One pass: requests left-join the popular titles (a hit keeps its title),
+    misses get ``pmod(request_id, P)`` and left-join the numbered titles on
+    that position.  The number of popular titles ``P`` is one scalar read to
+    the driver.  The same plan runs on a stream of requests, with a single
+    deduplication state.
     """
     reqs = distinct_requests(requests).select("request_id", "title")
     titles = popular.select("title")
-    hits = reqs.join(titles, "title", "left_semi").select(
-        "request_id", "title", F.col("title").alias("seed_title"), F.lit(False).alias("is_fallback")
-    )
+    flags = titles.select("title", F.lit(True).alias("_hit"))
     n_popular = titles.count()
+    flagged = reqs.join(flags, "title", "left")
     if n_popular == 0:
-        return hits
-    numbered = ordered_positions(titles, "title").select(F.col("title").alias("seed_title"), "position")
-    misses = (
-        reqs.join(titles, "title", "left_anti")
-        .withColumn("position", F.pmod(F.col("request_id"), F.lit(n_popular)))
-        .join(numbered, "position", "inner")
-        .select("request_id", "title", "seed_title", F.lit(True).alias("is_fallback"))
+        return flagged.where(F.col("_hit")).select(
+            "request_id", "title", F.col("title").alias("seed_title"), F.lit(False).alias("is_fallback")
+        )
+    numbered = ordered_positions(titles, "title").select(F.col("title").alias("_fallback"), "position")
+    positioned = flagged.withColumn(
+        "position", F.when(F.col("_hit").isNull(), F.pmod(F.col("request_id"), F.lit(n_popular)))
+    )
+    return positioned.join(numbered, "position", "left").select(
+        "request_id",
+        "title",
+        F.when(F.col("_hit"), F.col("title")).otherwise(F.col("_fallback")).alias("seed_title"),
+        F.col("_hit").isNull().alias("is_fallback"),
     )
-    return hits.unionByName(misses)
 
 
 def answer_requests(seeded: DataFrame, neighbours: DataFrame, details: DataFrame) -> DataFrame:
