@@ -17,6 +17,7 @@ from ratings_engine.operators.prepare import (
     isbn_rating_sums,
     join_books,
     known_readers,
+    title_pairs,
     title_rating_totals,
 )
 
@@ -87,3 +88,37 @@ def single_title_stats(ratings: DataFrame, users: DataFrame, books: DataFrame, t
         F.count(F.when(ok, F.lit(1))).alias("n_ratings"),
         F.avg(F.when(ok, F.col("rating"))).alias("avg_rating"),
     )
+
+
+def title_rating_mix(ratings: DataFrame, books: DataFrame) -> DataFrame:
+    """Per title: how many ratings are implicit zeros, and the mean with and without them.
+
+    A mean over all ratings counts every implicit zero as a very low score;
+    putting both means side by side shows how much that lowers a title.
+    Ratings are reduced per edition before the join to the catalogue.
+    """
+    rating = F.col("rating")
+    ok = rating.isNotNull() & ~F.isnan(rating)
+    is_explicit = ok & (rating > F.lit(0.0))
+    per_isbn = ratings.groupBy("isbn").agg(
+        F.count(F.lit(1)).alias("rows"),
+        F.count(F.when(ok, F.lit(1))).alias("present"),
+        F.count(F.when(ok & (rating == F.lit(0.0)), F.lit(1))).alias("zeros"),
+        F.count(F.when(is_explicit, F.lit(1))).alias("explicit"),
+        F.sum(F.when(ok, rating)).alias("s_all"),
+        F.sum(F.when(is_explicit, rating)).alias("s_explicit"),
+    )
+    totals = (
+        per_isbn.join(title_pairs(books), "isbn", "inner")
+        .groupBy("title")
+        .agg(*[F.sum(c).alias(c) for c in ("rows", "present", "zeros", "explicit", "s_all", "s_explicit")])
+    )
+    return totals.select(
+        "title",
+        F.col("rows").cast("bigint").alias("n_rows"),
+        F.col("zeros").cast("bigint").alias("n_implicit"),
+        F.col("explicit").cast("bigint").alias("n_explicit"),
+        _mean(F.col("s_all"), F.col("present")).alias("avg_all"),
+        _mean(F.col("s_explicit"), F.col("explicit")).alias("avg_explicit"),
+        F.when(F.col("present") > F.lit(0), F.col("zeros") / F.col("present")).alias("implicit_share"),
+    )

@@ -270,6 +270,12 @@ def most_rated_titles(spark: SparkSession, data_dir: str, n: int = 10) -> DataFr
     return leaderboards.most_rated_titles(title_stats(spark, data_dir), n)
 
 
+def title_rating_mix(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per title: implicit zeros, explicit ratings, and the mean with and without the zeros."""
+    ratings, books = _inputs(spark, data_dir, "ratings", "books")
+    return leaderboards.title_rating_mix(ratings, books)
+
+
 def single_title_stats(spark: SparkSession, data_dir: str, title: str = DEFAULT_TITLE) -> DataFrame:
     """Count and mean rating of one exact title."""
     ratings, users, books = _inputs(spark, data_dir, "ratings", "users", "books")
