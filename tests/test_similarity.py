@@ -143,3 +143,17 @@ def test_result_ignores_partitioning_and_row_order(spark):
         assert spark_neighbours(spark, items, shuffled, 5) == base
     finally:
         spark.conf.set("spark.sql.shuffle.partitions", before)
+
+
+def test_salting_on_real_heavy_readers(spark, sf001):
+    from ratings_engine.plans import jobs
+
+    p = jobs.Popular(spark, sf001)
+    vectors = similarity.item_vectors(p.matrix)
+    plain = similarity.nearest(p.popular, vectors, 5)
+    salted = similarity.nearest(p.popular, vectors, 5, max_items_per_task=3)
+    def rows(df):
+        return sorted((r.title, r["rank"], r.neighbour, round(r.distance, 9)) for r in df.collect())
+
+    assert rows(salted) == rows(plain)
+    assert similarity.salted_vectors(vectors, max_items_per_task=3).agg(F.max("_salts")).first()[0] > 1
