@@ -40,7 +40,9 @@ def _inputs(spark: SparkSession, data_dir: str, *names: str) -> list[DataFrame]:
 
 
 def _table_dir(spark: SparkSession, data_dir: str, name: str) -> str:
-    return f"{store.dataset_root(spark, data_dir)}/{name}"
+    """Folder of a derived table: per input folder and per version of the input files."""
+    inputs = [tables.table_path(data_dir, t) for t in tables.SCHEMAS]
+    return f"{store.dataset_root(spark, data_dir)}/inputs-{store.input_fingerprint(spark, inputs)}/{name}"
 
 
 # ---------------------------------------------------------------- loading and parsing
@@ -340,13 +342,19 @@ def attribute_matrix(spark: SparkSession, data_dir: str) -> DataFrame:
 # ---------------------------------------------------------------- similarity
 
 
+def _stored(spark: SparkSession, df: DataFrame, table_dir: str) -> DataFrame:
+    """The stored rows of a derived table when its inputs are unchanged, else store ``df`` first."""
+    existing = store.read_latest(spark, table_dir, schema=df.schema)
+    return existing if existing is not None else store.store_and_reload(spark, df, table_dir)
+
+
 class Popular:
     """The popular-title matrix of one input folder, built once per job.
 
     With ``materialize`` the cell sums and the salted vectors are written as
-    stored snapshots and read back, so the ratings are scanned and
-    aggregated once even though counts, norms, degrees and both sides of the
-    pair self-join all derive from them.
+    stored tables and read back, so the ratings are scanned and aggregated
+    once even though counts, norms, degrees and both sides of the pair
+    self-join all derive from them.  Jobs over unchanged inputs share them.
     """
 
     def __init__(self, spark: SparkSession, data_dir: str, min_ratings: int = MIN_RATINGS, materialize: bool = False):
@@ -354,15 +362,13 @@ class Popular:
         self.ratings, self.books = ratings, books
         cells = matrix.cell_sums(ratings, books)
         if materialize:
-            cells = store.store_and_reload(spark, cells, _table_dir(spark, data_dir, "work_cells"))
+            cells = _stored(spark, cells, _table_dir(spark, data_dir, "matrix_cells"))
         self.counts = matrix.counts_from_cells(cells)
         self.popular = matrix.popular_titles(self.counts, min_ratings)
         self.matrix = matrix.matrix_from_cells(cells, self.popular)
         vectors = similarity.item_vectors(self.matrix)
         if materialize:
-            vectors = store.store_and_reload(
-                spark, similarity.salted_vectors(vectors), _table_dir(spark, data_dir, f"work_vectors_m{min_ratings}")
-            )
+            vectors = _stored(spark, similarity.salted_vectors(vectors), _table_dir(spark, data_dir, f"matrix_vectors_m{min_ratings}"))
         self.vectors = vectors
 
 

@@ -56,6 +56,26 @@ def dataset_root(spark: SparkSession, data_dir: str) -> str:
     return f"{work_root(spark)}/ratings_engine-{__version__}/{tag}"
 
 
+def input_fingerprint(spark: SparkSession, paths: list[str]) -> str:
+    """Short hash of every file under ``paths`` (name, length, modification time).
+
+    Tables derived from the inputs are stored under it, so a stored table is
+    reused only while its inputs are unchanged; any new, rewritten or removed
+    file leads to a new folder and a rebuild.
+    """
+    parts = []
+    for path in paths:
+        fs, jpath = _fs(spark, path)
+        if not fs.exists(jpath):
+            parts.append(f"{path}:missing")
+            continue
+        files = fs.listFiles(jpath, True)
+        while files.hasNext():
+            status = files.next()
+            parts.append(f"{status.getPath().toString()}:{status.getLen()}:{status.getModificationTime()}")
+    return hashlib.md5("\n".join(sorted(parts)).encode("utf-8")).hexdigest()[:12]
+
+
 def _fs(spark: SparkSession, path: str):
     jvm = spark.sparkContext._jvm
     jpath = jvm.org.apache.hadoop.fs.Path(path)
