@@ -487,9 +487,20 @@ def _keeper(spark: SparkSession, root: str):
     return keep
 
 
+def _stored_state(spark: SparkSession, root: str) -> refresh.NeighbourState | None:
+    parts = {}
+    for part in ("cells", "dots", "neighbours"):
+        df = store.read_latest(spark, f"{root}/{part}")
+        if df is None:
+            return None
+        parts[part] = df
+    return refresh.NeighbourState(**parts)
+
+
 def _build_then_refresh(
     spark: SparkSession, data_dir: str, min_ratings: int, k: int, cut_us: int | None
 ) -> tuple[refresh.NeighbourState, refresh.NeighbourState]:
+    """The state stored for rows up to the cut (built once per cut), and its refresh with the rest."""
     ratings, books = _inputs(spark, data_dir, "ratings", "books")
     arrival = F.unix_micros("ingested_at")
     if cut_us is None:
@@ -499,8 +510,11 @@ def _build_then_refresh(
         old_rows, new_rows = ratings.limit(0), ratings
     else:
         old_rows, new_rows = ratings.where(arrival <= F.lit(cut_us)), ratings.where(arrival > F.lit(cut_us))
-    stored = refresh.build_state(old_rows, books, min_ratings, k, keep=_keeper(spark, root))
-    refreshed = refresh.refresh_state(stored, new_rows, books, min_ratings, k, keep=_keeper(spark, root))
+    built_root = f"{root}/built_to_{cut_us}"
+    stored = _stored_state(spark, built_root)
+    if stored is None:
+        stored = refresh.build_state(old_rows, books, min_ratings, k, keep=_keeper(spark, built_root))
+    refreshed = refresh.refresh_state(stored, new_rows, books, min_ratings, k, keep=_keeper(spark, f"{root}/refreshed"))
     return stored, refreshed
 
 
