@@ -447,12 +447,16 @@ def _answers(spark: SparkSession, data_dir: str, min_ratings: int, k: int) -> tu
     neighbours = neighbour_table(spark, data_dir, min_ratings, k)
     details = recommend.title_details(ratings, books, popular)
     answers = recommend.answer_requests(recommend.seed_requests(requests, popular), neighbours, details)
-    stored = store.store_and_reload(spark, answers, _table_dir(spark, data_dir, f"recommendations_m{min_ratings}_k{k}"))
+    stored = _stored(spark, answers, _table_dir(spark, data_dir, f"recommendations_m{min_ratings}_k{k}"))
     return stored, requests, popular
 
 
 def answer_lookup_requests(spark: SparkSession, data_dir: str, min_ratings: int = MIN_RATINGS, k: int = K) -> DataFrame:
-    """Answer every request from the stored neighbour table (built if missing); store the answers."""
+    """Answer every request from the stored neighbour table (built if missing); store the answers.
+
+    The answers are stored once per version of the inputs, so a rerun after a
+    stop returns the same stored table: every request answered once.
+    """
     return _answers(spark, data_dir, min_ratings, k)[0]
 
 
