@@ -45,3 +45,13 @@ def test_records_keep_null_fields(spark):
     text = "".join(open(os.path.join(folder, f)).read() for f in os.listdir(folder) if f.endswith(".json"))
     assert '"message":null' in text and '"title":null' in text
     assert sinks.read_records(spark, folder, df.schema).collect() == df.collect()
+
+
+def test_fingerprint_follows_the_input_files(spark):
+    folder = tempfile.mkdtemp(prefix="inputs-", dir="/tmp") + "/ratings.parquet"
+    spark.range(3).write.parquet(folder)
+    first = store.input_fingerprint(spark, [folder])
+    assert store.input_fingerprint(spark, [folder]) == first
+    spark.range(2).write.mode("append").parquet(folder)
+    assert store.input_fingerprint(spark, [folder]) != first
+    assert store.input_fingerprint(spark, [folder + "-missing"]) != first
