@@ -131,3 +131,14 @@ def test_attribute_neighbours_default_is_alphabetical(spark, hand):
     rows = [r for r in jobs.attribute_recommendations(spark, hand, k=2).collect() if r.request_id == 5]
     assert sorted((r.rank, r.isbn) for r in rows) == [(1, "0000000001"), (1, "0000000002"), (2, "0000000004")]
     assert all(r.distance == 1.0 for r in rows)
+
+
+def test_rating_mix_separates_implicit_zeros(spark, hand):
+    mix = {r.title: r for r in jobs.title_rating_mix(spark, hand).collect()}
+    alder = mix["Alder"]
+    assert (alder.n_rows, alder.n_implicit, alder.n_explicit) == (4, 1, 3)
+    assert alder.avg_all == pytest.approx(2.5)
+    assert alder.avg_explicit == pytest.approx(10.0 / 3.0)
+    assert alder.implicit_share == pytest.approx(0.25)
+    dogwood = mix["Dogwood"]  # one missing rating: counted as a row, not in the means
+    assert (dogwood.n_rows, dogwood.n_implicit, dogwood.n_explicit, dogwood.avg_all) == (3, 0, 2, 10.0)
