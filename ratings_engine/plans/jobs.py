@@ -542,6 +542,53 @@ def title_neighbour_changes(
     return refresh.neighbour_changes(stored.neighbours, refreshed.neighbours)
 
 
+def neighbour_hit_rate(
+    spark: SparkSession, data_dir: str, min_ratings: int = MIN_RATINGS, k: int = K, cut_us: int | None = None
+) -> DataFrame:
+    """Held-out quality of the neighbour table built from rows up to a cut time.
+
+    For every (reader, popular title) first rated explicitly after the cut,
+    a hit is a title among the neighbours of a title the reader rated before
+    it.  The baseline hit is a title among the k most-rated popular titles
+    at the cut.  Returns one row of counts and rates.
+    """
+    ratings, books = _inputs(spark, data_dir, "ratings", "books")
+    arrival = F.unix_micros("ingested_at")
+    if cut_us is None:
+        cut_us = ratings.agg(F.percentile_approx(arrival, 0.9, 10000)).first()[0]
+    stored, _ = _build_then_refresh(spark, data_dir, min_ratings, k, cut_us)
+    old = prepare.titled_explicit_ratings(ratings.where(arrival <= F.lit(cut_us)), books).select("user_id", "title").distinct()
+    popular = matrix.popular_titles(matrix.counts_from_cells(stored.cells), min_ratings)
+    new = (
+        prepare.titled_explicit_ratings(ratings.where(arrival > F.lit(cut_us)), books)
+        .select("user_id", "title")
+        .distinct()
+        .join(popular.select("title"), "title", "left_semi")
+        .join(old, ["user_id", "title"], "left_anti")
+    )
+    suggested = (
+        old.join(stored.neighbours.select("title", "neighbour"), "title", "inner")
+        .select("user_id", F.col("neighbour").alias("title"), F.lit(True).alias("_hit"))
+        .distinct()
+    )
+    top = [r[0] for r in popular.orderBy(F.col("n_ratings").desc(), F.col("title")).limit(k).collect()]
+    scored = new.join(suggested, ["user_id", "title"], "left").select(
+        F.col("_hit").isNotNull().alias("hit"), F.col("title").isin(top).alias("baseline")
+    )
+    counts = scored.agg(
+        F.count(F.lit(1)).alias("n_pairs"),
+        F.count(F.when(F.col("hit"), F.lit(1))).alias("n_hits"),
+        F.count(F.when(F.col("baseline"), F.lit(1))).alias("baseline_hits"),
+    )
+    return counts.select(
+        "n_pairs",
+        "n_hits",
+        F.when(F.col("n_pairs") > 0, F.col("n_hits") / F.col("n_pairs")).alias("hit_rate"),
+        "baseline_hits",
+        F.when(F.col("n_pairs") > 0, F.col("baseline_hits") / F.col("n_pairs")).alias("baseline_rate"),
+    )
+
+
 def title_similarity_clusters(spark: SparkSession, data_dir: str, min_ratings: int = MIN_RATINGS, k: int = K) -> DataFrame:
     """Families of similar popular titles: connected components of the neighbour graph.
 

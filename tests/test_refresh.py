@@ -44,3 +44,32 @@ def test_changes_match_a_brute_force_diff(spark, sf001):
     for r in refreshed:
         got_after.setdefault(r.title, []).append((r["rank"], r.neighbour))
     assert {t: [n for _, n in sorted(v)] for t, v in got_after.items()} == after
+
+
+def test_hit_rate_matches_a_brute_force_count(spark, sf001):
+    con = duckdb.connect()
+    cut = con.execute(
+        f"SELECT CAST(quantile_disc(epoch_us(ingested_at), 0.85) AS BIGINT) FROM read_parquet('{sf001}/ratings.parquet')"
+    ).fetchone()[0]
+    lists = neighbour_lists(sf001, cut)
+    rows = con.execute(
+        f"""
+        WITH pairs AS (SELECT DISTINCT isbn, title FROM read_parquet('{sf001}/books.parquet') WHERE title IS NOT NULL)
+        SELECT r.user_id, p.title, epoch_us(r.ingested_at) <= {cut} AS early
+        FROM read_parquet('{sf001}/ratings.parquet') r JOIN pairs p ON r.isbn = p.isbn
+        WHERE r.rating > 0 AND NOT isnan(r.rating)
+        """
+    ).fetchall()
+    early = {(u, t) for u, t, e in rows if e}
+    counts: dict[str, int] = {}
+    for u, t, e in rows:
+        if e:
+            counts[t] = counts.get(t, 0) + 1
+    popular = {t for t, n in counts.items() if n >= 250}
+    top = [t for t, _ in sorted(((t, -counts[t]) for t in popular), key=lambda x: (x[1], x[0]))[:5]]
+    suggested = {(u, n) for u, t in early for n in lists.get(t, [])}
+    later = {(u, t) for u, t, e in rows if not e and t in popular and (u, t) not in early}
+    row = jobs.neighbour_hit_rate(spark, sf001, cut_us=cut).first()
+    assert row.n_pairs == len(later)
+    assert row.n_hits == len(later & suggested)
+    assert row.baseline_hits == sum(1 for _, t in later if t in top)
