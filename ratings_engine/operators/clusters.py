@@ -1,8 +1,8 @@
 """Connected components of the nearest-neighbour graph, by alternating large-star and small-star rounds.
 
 The algorithm (Kiveris et al., "Connected Components in MapReduce and
-Beyond", SoCC 2014) rewrites the edge set until every component is a star
-around its least node.  Each round is a few aggregations and joins on the
+Beyond", SoCC 2014) rewrites the edge set until it no longer changes: every
+component is then a star around its least node.  Each round is a few aggregations and joins on the
 edge list, never a per-component collection, and converges in a number of
 rounds that grows with the logarithm of the component size.  Edges are
 stored after each round (a reliable checkpoint in the shared folder) so the
@@ -16,8 +16,6 @@ from pyspark.sql import functions as F
 
 from ratings_engine.sources import store
 
-MAX_ROUNDS = 64
-
 
 def _symmetric(edges: DataFrame) -> DataFrame:
     return edges.unionByName(edges.select(F.col("v").alias("u"), F.col("u").alias("v"))).distinct()
@@ -56,25 +54,29 @@ def _checkpointed(df: DataFrame, work_dir: str | None) -> DataFrame:
     return store.store_and_reload(df.sparkSession, df, work_dir)
 
 
-def components(nodes: DataFrame, edges: DataFrame, node: str = "title", work_dir: str | None = None) -> DataFrame:
-    """``(node, cluster, size)``: cluster is the least node of the component, size its node count.
+def least_members(edges: DataFrame, work_dir: str | None = None) -> DataFrame:
+    """``(u, v)``: for every node that is not the least of its component, that least node.
 
-    ``edges`` holds undirected links as columns ``u`` and ``v``; nodes without
-    an edge form their own cluster.  Each round's edges are stored in
-    ``work_dir`` (a shared folder) when given, else checkpointed.
+    ``edges`` holds undirected links as columns ``u`` and ``v``.  Each round's
+    edges are stored in ``work_dir`` (a shared folder) when given, else
+    checkpointed.
     """
     current = _checkpointed(edges.select("u", "v").where(F.col("u") != F.col("v")).distinct(), work_dir)
-    signature = _signature(current)
-    for _ in range(MAX_ROUNDS):
+    signature, stable = _signature(current), False
+    while not stable:
         nxt = _checkpointed(small_star(large_star(current)), work_dir)
         nxt_signature = _signature(nxt)
         stable = nxt_signature == signature and _same(nxt, current)
         current, signature = nxt, nxt_signature
-        if stable:
-            break
-    else:
-        raise RuntimeError("connected components did not converge")
-    parent = current.select(F.col("u").alias(node), F.col("v").alias("cluster"))
+    return current
+
+
+def components(nodes: DataFrame, edges: DataFrame, node: str = "title", work_dir: str | None = None) -> DataFrame:
+    """``(node, cluster, size)``: cluster is the least node of the component, size its node count.
+
+    Nodes without an edge form their own cluster; see :func:`least_members`.
+    """
+    parent = least_members(edges, work_dir).select(F.col("u").alias(node), F.col("v").alias("cluster"))
     labelled = (
         nodes.select(node)
         .distinct()
