@@ -16,6 +16,7 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from ratings_engine.llm.words import pieces, text_bytes
 
@@ -130,11 +131,11 @@ def train(labelled: DataFrame, id_col: str = "doc_id", text_col: str = "text", l
     return fit([text for _, text in sample], [lang for lang, _ in sample]) if sample else None
 
 
-def _predictor(net: Network):
+def _predictor(net: Network, text_col: str):
     def predict(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            for part in pieces(batch, "text", 1 << 18):
-                windows, bounds = cut_windows(part.column("text"))
+            for part in pieces(batch, text_col, 1 << 18):
+                windows, bounds = cut_windows(part.column(text_col))
                 scores = np.zeros((part.num_rows, len(net.languages)))
                 for begin in range(0, len(windows), 1024):
                     chunk = np.arange(begin, min(begin + 1024, len(windows)))
@@ -142,26 +143,24 @@ def _predictor(net: Network):
                     np.add.at(scores, owner, net.probabilities(net.responses(windows[chunk])[0]))
                 scores /= np.maximum(np.diff(bounds), 1)[:, None]
                 names = pa.array([net.languages[i] for i in scores.argmax(axis=1)], pa.string())
-                columns = [part.column(c) for c in part.schema.names if c != "text"]
-                yield pa.RecordBatch.from_arrays([*columns, names, pa.array(scores.max(axis=1))], names=["key", "letters", "lang_pred", "score"])
+                yield pa.RecordBatch.from_arrays([*part.columns, names, pa.array(scores.max(axis=1))], names=[*part.schema.names, "lang_pred", "score"])
 
     return predict
 
 
-def identify(docs: DataFrame, net: Network | None, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
-    """``(id, lang_pred, score)`` for every row of ``docs``; ids of any type, repeated and null ones included.
+def identify(docs: DataFrame, net: Network | None, text_col: str = "text") -> DataFrame:
+    """Add ``lang_pred`` and ``score`` to every row of ``docs``, replacing any columns of these names.
 
     A text that is null or has no letter is ``und`` with score 0, as is every text
-    without a trained network.  Only the text decides; other columns are ignored.
+    without a trained network.  Only the text decides.
     """
-    letters = F.coalesce(F.col(text_col).rlike(r"\p{L}"), F.lit(False))
-    rows = docs.select(F.col(id_col).alias("key"), letters.alias("letters"), F.col(text_col).alias("text"))
+    rows = docs.drop("lang_pred", "score")
     if net is None:
-        return rows.select(F.col("key").alias(id_col), F.lit(UNDETERMINED).alias("lang_pred"), F.lit(0.0).alias("score"))
-    schema = f"key {docs.schema[id_col].dataType.simpleString()}, letters boolean, lang_pred string, score double"
-    found = rows.mapInArrow(_predictor(net), schema)
-    known = F.when(F.col("letters"), F.col("lang_pred")).otherwise(UNDETERMINED)
-    return found.select(F.col("key").alias(id_col), known.alias("lang_pred"), F.when(F.col("letters"), F.col("score")).otherwise(0.0).alias("score"))
+        return rows.withColumns({"lang_pred": F.lit(UNDETERMINED), "score": F.lit(0.0)})
+    schema = T.StructType([*rows.schema.fields, T.StructField("lang_pred", T.StringType()), T.StructField("score", T.DoubleType())])
+    letters = F.coalesce(F.col(text_col).rlike(r"\p{L}"), F.lit(False))
+    found = rows.mapInArrow(_predictor(net, text_col), schema)
+    return found.withColumns({"lang_pred": F.when(letters, F.col("lang_pred")).otherwise(UNDETERMINED), "score": F.when(letters, F.col("score")).otherwise(0.0)})
 
 
 def held_out(folds: int, fold: int, id_col: str = "doc_id") -> Column:
@@ -173,5 +172,5 @@ def document_languages(spark: SparkSession, data_dir: str) -> DataFrame:
     """The predicted language of every document; every fifth is held out from training."""
     docs = spark.read.parquet(f"{data_dir}/documents.parquet")
     test = held_out(5, 0)
-    found = identify(docs, train(docs.where(~test)))
+    found = identify(docs.select("doc_id", "text"), train(docs.where(~test)))
     return found.select("doc_id", test.alias("held_out"), "lang_pred", "score")
