@@ -19,7 +19,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ratings_engine.llm.stored import stored
-from ratings_engine.llm.words import FOLDED, sequences, word_hashes
+from ratings_engine.llm.words import FOLDED, pieces, sequences, word_hashes
 
 BACKOFF = 0.4
 #: Word pairs with fewer occurrences count as unseen.
@@ -29,7 +29,10 @@ BLOCK_BYTES = 16_000_000
 
 def ngrams(texts: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
     """Hashes of all words and of all pairs, the second word of each pair, and where each text's words begin."""
-    hashes, offsets = word_hashes(texts, FOLDED)
+    rows = pa.record_batch([texts], names=["text"])
+    found = [word_hashes(part.column("text"), FOLDED) for part in pieces(rows, "text")]
+    hashes = np.concatenate([np.zeros(0, np.uint64), *(h for h, _ in found)])
+    offsets = np.concatenate([[0], np.cumsum(np.concatenate([np.zeros(0, np.int64), *(np.diff(o) for _, o in found)]))])
     pairs, at, _ = sequences(hashes, offsets, 2)
     return hashes, pairs, at + 1, offsets
 
@@ -42,8 +45,7 @@ def _requester(parts: int):
         edges = [0, *np.searchsorted(grams, np.array([(i << 64) // parts for i in range(1, parts)], np.uint64)).tolist(), len(grams)]
         cut = lambda values: pa.array([values[a:b].tobytes() for a, b in zip(edges[:-1], edges[1:])], pa.binary())
         block = pa.array(np.full(parts, table.column("block")[0].as_py(), np.int64))
-        n_words = pa.array(np.where(np.arange(parts) == 0, len(words), 0))
-        return pa.table([pa.array(np.arange(parts)), block, n_words, cut(grams), cut(counts.astype(np.uint32))], names=["part", "block", "n_words", "grams", "counts"])
+        return pa.table([pa.array(np.arange(parts)), block, cut(grams), cut(counts.astype(np.uint32))], names=["part", "block", "grams", "counts"])
 
     return requests
 
@@ -58,24 +60,20 @@ def total_counts(table: pa.Table) -> pa.Table:
     return pa.table([table.column("part"), table.column("block"), pa.array(answers, pa.binary())], names=["part", "block", "totals"])
 
 
-def _scorer(n_corpus: int):
-    def score(docs: pa.Table, answers: pa.Table) -> pa.Table:
-        words, pairs, second, offsets = ngrams(docs.column("text").combine_chunks())
-        grams = np.unique(np.concatenate([words, pairs]))
-        totals = np.concatenate([np.zeros(0, np.int64), *(np.frombuffer(t.as_py(), np.int64) for t in answers.sort_by("part").column("totals"))])
-        count, together = totals[np.searchsorted(grams, words)], totals[np.searchsorted(grams, pairs)]
-        logs = np.log(count / n_corpus)
-        firsts = offsets[:-1][np.diff(offsets) > 0]
-        logs[np.setdiff1d(np.arange(len(words)), firsts, assume_unique=True)] += np.log(BACKOFF)
-        seen = together >= LEAST_COUNT
-        logs[second[seen]] = np.log(together[seen] / count[second[seen] - 1])
-        sums = np.concatenate([[0.0], np.cumsum(logs)])
-        lengths = np.diff(offsets)
-        log_score = sums[offsets[1:]] - sums[offsets[:-1]]
-        mean = pa.array(log_score / np.maximum(lengths, 1), mask=lengths == 0)
-        return pa.table([docs.column("id"), pa.array(lengths), pa.array(log_score), mean], names=["id", "n_words", "log_score", "mean_log_score"])
-
-    return score
+def score_block(docs: pa.Table, answers: pa.Table) -> pa.Table:
+    """Scores of the documents of one block, short of the size of the corpus, and how often that still has to count."""
+    words, pairs, second, offsets = ngrams(docs.column("text").combine_chunks())
+    grams = np.unique(np.concatenate([words, pairs]))
+    totals = np.concatenate([np.zeros(0, np.int64), *(np.frombuffer(t.as_py(), np.int64) for t in answers.sort_by("part").column("totals"))])
+    count, together = totals[np.searchsorted(grams, words)], totals[np.searchsorted(grams, pairs)]
+    logs, alone = np.log(count), np.ones(len(words), np.int64)
+    logs[second] += np.log(BACKOFF)
+    seen = together >= LEAST_COUNT
+    logs[second[seen]] = np.log(together[seen] / count[second[seen] - 1])
+    alone[second[seen]] = 0
+    sums, singles = (np.concatenate([[0], np.cumsum(values)]) for values in (logs, alone))
+    per_text = [pa.array(total[offsets[1:]] - total[offsets[:-1]]) for total in (sums.astype(float), singles)]
+    return pa.table([docs.column("id"), pa.array(np.diff(offsets)), *per_text], names=["id", "n_words", "log_score", "n_alone"])
 
 
 def score_texts(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
@@ -87,17 +85,17 @@ def score_texts(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text")
     """
     kind = docs.schema[id_col].dataType.simpleString()
     rows = docs.select(F.col(id_col).alias("id"), F.col(text_col).alias("text"))
-    n_bytes = rows.agg(F.sum(F.octet_length("text"))).first()[0] or 0
-    parts = n_bytes // BLOCK_BYTES + 1
+    parts = (rows.agg(F.sum(F.octet_length("text"))).first()[0] or 0) // BLOCK_BYTES + 1
     # A hash of the text as well deals out rows that share an id.
-    blocks = rows.withColumn("block", F.pmod(F.xxhash64("id", "text"), F.lit(parts)))
-    asked = blocks.select("block", "text").groupBy("block").applyInArrow(_requester(parts), "part long, block long, n_words long, grams binary, counts binary")
-    asked = stored(asked, "ngram_requests")
-    n_corpus = asked.agg(F.sum("n_words")).first()[0] or 0
+    blocks = rows.withColumn("block", F.pmod(F.xxhash64("id", "text"), F.lit(parts))).groupBy("block")
+    asked = blocks.applyInArrow(_requester(parts), "part long, block long, grams binary, counts binary")
     answers = asked.groupBy("part").applyInArrow(total_counts, "part long, block long, totals binary")
-    scored = blocks.groupBy("block").cogroup(answers.groupBy("block"))
-    scored = scored.applyInArrow(_scorer(n_corpus), f"id {kind}, n_words long, log_score double, mean_log_score double")
-    return scored.withColumnRenamed("id", id_col)
+    scored = blocks.cogroup(answers.groupBy("block")).applyInArrow(score_block, f"id {kind}, n_words long, log_score double, n_alone long")
+    scored = stored(scored, "text_scores")
+    n_corpus = scored.agg(F.sum("n_words")).first()[0] or 1
+    score = F.col("log_score") - F.col("n_alone") * F.log(F.lit(float(n_corpus)))
+    mean = F.when(F.col("n_words") > 0, score / F.col("n_words"))
+    return scored.select(F.col("id").alias(id_col), "n_words", score.alias("log_score"), mean.alias("mean_log_score"))
 
 
 def document_scores(spark: SparkSession, data_dir: str) -> DataFrame:
