@@ -90,7 +90,7 @@ def plan_mix(docs: DataFrame, text_col: str = "text", source_col: str = "source"
     plan = []
     for i, (source, blocks) in enumerate(by_source.items()):
         copies: list[list[int]] = [[] for _ in blocks]
-        for place, shard in zip(taken[i], np.repeat(np.arange(shards), dealt[:, i]).tolist()):
+        for place, shard in zip(draw.permutation(np.array(taken[i], np.int64)).tolist(), np.repeat(np.arange(shards), dealt[:, i]).tolist()):
             copies[place].append(shard)
         plan += [(source, number, sizes[i], wanted[i], own) for (number, _), own in zip(blocks, copies)]
     planned = spark.createDataFrame(plan, f"_source {kind}, _block long, source_size long, target double, shards array<int>")
