@@ -1,17 +1,20 @@
 """Title factors learned with alternating least squares, and neighbours in factor space.
 
 Factors come from MLlib's distributed ALS on the explicit rating matrix.
-Neighbour candidates are the title pairs that share at least one reader —
-the pairs of the exact cosine search, found by the same salted self-join —
-and are ranked by the cosine distance of their factor vectors.  Restricting
-to co-rated pairs keeps the search free of an all-pairs step in the dense
-factor space, and only ranks pairs the ratings give evidence for.
+Every title is compared with every other by the cosine distance of their
+factor vectors, one bounded block of titles at a time: each task holds a block
+and keeps only the nearest of it for each of its own titles.
 """
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+from itertools import islice
+
+import numpy as np
+import pandas as pd
 from pyspark.ml.recommendation import ALS
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from ratings_engine.operators import similarity
@@ -21,6 +24,8 @@ RANK = 10
 MAX_ITER = 10
 REG_PARAM = 0.1
 SEED = 42
+#: Titles that a task holds at once.
+BLOCK = 20_000
 NEIGHBOUR_SCHEMA = "title STRING, rank BIGINT, neighbour STRING, distance DOUBLE"
 
 
@@ -60,18 +65,37 @@ def title_factors(model, titles: DataFrame) -> DataFrame:
     )
 
 
-def _dot(a: Column, b: Column) -> Column:
-    return F.aggregate(F.zip_with(a, b, lambda x, y: x * y), F.lit(0.0), lambda acc, x: acc + x)
+def _blocks(factors: DataFrame) -> Iterator[tuple[list[str], np.ndarray]]:
+    """Titles and their vectors, ``BLOCK`` at a time."""
+    rows = factors.select("title", "factors").toLocalIterator()
+    while block := list(islice(rows, BLOCK)):
+        yield [r.title for r in block], np.array([r.factors for r in block], dtype=float)
+
+
+def _nearest_in(names: list[str], vectors: np.ndarray, k: int):
+    def unit(values: np.ndarray) -> np.ndarray:
+        lengths = np.linalg.norm(values, axis=1, keepdims=True)
+        return values / np.where(lengths > 0, lengths, 1)
+
+    def nearest(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        others = unit(vectors)
+        for batch in batches:
+            for start in range(0, len(batch), 1024):
+                rows = batch.iloc[start : start + 1024]
+                distance = 1 - unit(np.array(rows["factors"].tolist(), dtype=float)) @ others.T
+                for title, own in zip(rows["title"], distance):
+                    # Names are in ascending order, so a stable sort breaks ties by name.
+                    order = [i for i in np.argsort(own, kind="stable")[: k + 1] if names[i] != title][:k]
+                    yield pd.DataFrame({"a": title, "b": [names[i] for i in order], "distance": own[order]})
+
+    return nearest
 
 
-def factor_neighbours(factors: DataFrame, vectors: DataFrame, k: int = similarity.DEFAULT_K) -> DataFrame:
-    """The ``k`` co-rated titles nearest in factor space: ``(title, rank, neighbour, distance)``."""
-    pairs = similarity.pair_dots(vectors).select("a", "b")
-    fa = factors.select(F.col("title").alias("a"), F.col("factors").alias("fa"))
-    fb = factors.select(F.col("title").alias("b"), F.col("factors").alias("fb"))
-    scored = pairs.join(fa, "a").join(fb, "b")
-    cosine = F.try_divide(_dot(F.col("fa"), F.col("fb")), F.sqrt(_dot(F.col("fa"), F.col("fa")) * _dot(F.col("fb"), F.col("fb"))))
-    ranked = similarity.top_k(scored.select("a", "b", (F.lit(1.0) - F.coalesce(cosine, F.lit(0.0))).alias("distance")), k)
-    return ranked.select(
+def factor_neighbours(factors: DataFrame, k: int = similarity.DEFAULT_K) -> DataFrame:
+    """The ``k`` titles nearest in factor space: ``(title, rank, neighbour, distance)``."""
+    found = factors.sparkSession.createDataFrame([], "a string, b string, distance double")
+    for names, vectors in _blocks(factors.orderBy("title")):
+        found = found.unionByName(factors.mapInPandas(_nearest_in(names, vectors, k), found.schema))
+    return similarity.top_k(found, k).select(
         F.col("a").alias("title"), F.col("rank").cast("bigint").alias("rank"), F.col("b").alias("neighbour"), "distance"
     )

@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 
 from ratings_engine.functions.columns import parse_year
 from ratings_engine.operators.prepare import explicit_ratings
+from ratings_engine.sources import store
 
 FALLBACK_MESSAGE = "Title not found; recommendations based on '%s'"
 
@@ -70,7 +71,8 @@ def ordered_positions(values: DataFrame, column: str, num_partitions: int | None
     """0-based position of each distinct value in ascending order, computed without one global task.
 
     Values are range-partitioned, numbered inside each range, and shifted by
-    the sizes of the ranges before them (one small row per range).
+    the sizes of the ranges before them (one small row per range).  The ranges
+    are stored once: they are sampled, so partitioning again could cut them elsewhere.
     """
     spark = values.sparkSession
     n = num_partitions or int(spark.conf.get("spark.sql.shuffle.partitions"))
@@ -80,6 +82,7 @@ def ordered_positions(values: DataFrame, column: str, num_partitions: int | None
         .repartitionByRange(n, column)
         .withColumn("_pid", F.spark_partition_id())
     )
+    ranged = store.store_and_reload(spark, ranged, f"{store.work_root(spark)}/value_ranges")
     local = ranged.withColumn("_local", F.row_number().over(Window.partitionBy("_pid").orderBy(column)) - F.lit(1))
     sizes = local.groupBy("_pid").agg(F.count(F.lit(1)).alias("_size"))
     offsets = sizes.select(
@@ -177,15 +180,6 @@ def sample_title(popular: DataFrame, seed: int) -> DataFrame:
     return popular.select("title").orderBy(key, F.col("title")).limit(1)
 
 
-def random_title_neighbours(neighbours: DataFrame, popular: DataFrame, seed: int) -> DataFrame:
-    """The neighbour rows of one seeded random popular title."""
-    chosen = sample_title(popular, seed).select(F.col("title").alias("seed_title"))
-    return (
-        neighbours.join(chosen, neighbours["title"] == chosen["seed_title"], "inner")
-        .select("seed_title", "rank", "neighbour", "distance")
-    )
-
-
 def editions_of(requests: DataFrame, books: DataFrame) -> DataFrame:
     """Every distinct listing whose title is exactly one that requests ask for."""
     wanted = requests.where(F.col("title").isNotNull()).select("title").distinct()

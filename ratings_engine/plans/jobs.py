@@ -33,15 +33,20 @@ DEFAULT_TITLE = "Feral Lanterns"
 DEFAULT_SEED = 7
 MIN_RATINGS = matrix.DEFAULT_MIN_RATINGS
 K = similarity.DEFAULT_K
+REQUEST_INPUTS = ("ratings", "books", "lookup_requests")
 
 
 def _inputs(spark: SparkSession, data_dir: str, *names: str) -> list[DataFrame]:
     return [tables.read_table(spark, data_dir, n) for n in names]
 
 
-def _table_dir(spark: SparkSession, data_dir: str, name: str) -> str:
-    """Folder of a derived table: per input folder and per version of the input files."""
-    inputs = [tables.table_path(data_dir, t) for t in tables.SCHEMAS]
+def _table_dir(spark: SparkSession, data_dir: str, name: str, *sources: str) -> str:
+    """Folder of a derived table: per input folder and per version of the tables it is built from.
+
+    Those are ratings and books unless others are named.  New files in other
+    tables, such as requests, leave the stored table in use.
+    """
+    inputs = [tables.table_path(data_dir, t) for t in sources or ("ratings", "books")]
     return f"{store.dataset_root(spark, data_dir)}/inputs-{store.input_fingerprint(spark, inputs)}/{name}"
 
 
@@ -51,29 +56,29 @@ def _table_dir(spark: SparkSession, data_dir: str, name: str) -> str:
 def typed_books(spark: SparkSession, data_dir: str) -> DataFrame:
     """Distinct catalogue listings with a parsed year and an ISBN check, stored as a table."""
     (books,) = _inputs(spark, data_dir, "books")
-    return store.store_and_reload(spark, tables.typed_books(books), _table_dir(spark, data_dir, "typed_books"))
+    return store.store_and_reload(spark, tables.typed_books(books), _table_dir(spark, data_dir, "typed_books", "books"))
 
 
 def typed_users(spark: SparkSession, data_dir: str) -> DataFrame:
     """Readers with NaN ages read as missing, stored as a table."""
     (users,) = _inputs(spark, data_dir, "users")
-    return store.store_and_reload(spark, tables.typed_users(users), _table_dir(spark, data_dir, "typed_users"))
+    return store.store_and_reload(spark, tables.typed_users(users), _table_dir(spark, data_dir, "typed_users", "users"))
 
 
 def typed_ratings(spark: SparkSession, data_dir: str) -> DataFrame:
     """Distinct valid rating events with an INT rating; invalid values go to a quarantine table."""
     (ratings,) = _inputs(spark, data_dir, "ratings")
     valid, quarantine = tables.typed_ratings(ratings)
-    store.write_snapshot(quarantine, _table_dir(spark, data_dir, "ratings_quarantine"))
-    return store.store_and_reload(spark, valid, _table_dir(spark, data_dir, "typed_ratings"))
+    store.write_snapshot(quarantine, _table_dir(spark, data_dir, "ratings_quarantine", "ratings"))
+    return store.store_and_reload(spark, valid, _table_dir(spark, data_dir, "typed_ratings", "ratings"))
 
 
 def catalogue_feed_parse(spark: SparkSession, data_dir: str) -> DataFrame:
     """Valid delivery lines as typed listings; broken lines are stored in a quarantine table."""
     (lines,) = _inputs(spark, data_dir, "catalogue_feed")
     parsed, quarantine = feed.split_feed(lines)
-    store.write_snapshot(quarantine, _table_dir(spark, data_dir, "feed_quarantine"))
-    return store.store_and_reload(spark, parsed, _table_dir(spark, data_dir, "feed_parsed"))
+    store.write_snapshot(quarantine, _table_dir(spark, data_dir, "feed_quarantine", "catalogue_feed"))
+    return store.store_and_reload(spark, parsed, _table_dir(spark, data_dir, "feed_parsed", "catalogue_feed"))
 
 
 def catalogue_feed_inferred(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -87,7 +92,7 @@ def catalogue_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
     books, lines = _inputs(spark, data_dir, "books", "catalogue_feed")
     parsed, _ = feed.split_feed(lines)
     merged = merges.merge_catalogue(merges.initial_catalogue(books), parsed)
-    stored = store.store_and_reload(spark, merged, _table_dir(spark, data_dir, "catalogue"))
+    stored = store.store_and_reload(spark, merged, _table_dir(spark, data_dir, "catalogue", "books", "catalogue_feed"))
     return stored.select(*merges.CATALOGUE_COLUMNS)
 
 
@@ -95,7 +100,7 @@ def latest_ratings(spark: SparkSession, data_dir: str) -> DataFrame:
     """Current rating per (reader, edition), merged into a keyed table."""
     (ratings,) = _inputs(spark, data_dir, "ratings")
     return store.store_and_reload(
-        spark, merges.merge_latest(None, ratings), _table_dir(spark, data_dir, "latest_ratings")
+        spark, merges.merge_latest(None, ratings), _table_dir(spark, data_dir, "latest_ratings", "ratings")
     )
 
 
@@ -363,7 +368,8 @@ class Popular:
         cells = matrix.cell_sums(ratings, books)
         if materialize:
             cells = _stored(spark, cells, _table_dir(spark, data_dir, "matrix_cells"))
-        self.counts = matrix.counts_from_cells(cells)
+        # Jobs that store nothing mostly need the counts alone, which are cheaper without the cells.
+        self.counts = matrix.counts_from_cells(cells) if materialize else matrix.rating_counts(ratings, books)
         self.popular = matrix.popular_titles(self.counts, min_ratings)
         self.matrix = matrix.matrix_from_cells(cells, self.popular)
         vectors = similarity.item_vectors(self.matrix)
@@ -424,8 +430,9 @@ def random_title_recommendations(
 ) -> DataFrame:
     """Neighbours of one seeded random popular title."""
     p = Popular(spark, data_dir, min_ratings, materialize=True)
-    table = similarity.nearest(p.popular, p.vectors, k)
-    return recommend.random_title_neighbours(table, p.popular, seed)
+    chosen = recommend.sample_title(p.popular, seed).select("title")
+    found = similarity.nearest(p.popular, p.vectors, k, queries=chosen)
+    return found.select(F.col("title").alias("seed_title"), "rank", "neighbour", "distance")
 
 
 def title_details(spark: SparkSession, data_dir: str, min_ratings: int = MIN_RATINGS) -> DataFrame:
@@ -447,7 +454,7 @@ def _answers(spark: SparkSession, data_dir: str, min_ratings: int, k: int) -> tu
     neighbours = neighbour_table(spark, data_dir, min_ratings, k)
     details = recommend.title_details(ratings, books, popular)
     answers = recommend.answer_requests(recommend.seed_requests(requests, popular), neighbours, details)
-    stored = _stored(spark, answers, _table_dir(spark, data_dir, f"recommendations_m{min_ratings}_k{k}"))
+    stored = _stored(spark, answers, _table_dir(spark, data_dir, f"recommendations_m{min_ratings}_k{k}", *REQUEST_INPUTS))
     return stored, requests, popular
 
 
@@ -464,7 +471,7 @@ def recommendation_records(spark: SparkSession, data_dir: str, min_ratings: int
     """One response record per request, also written as JSON lines with NULL fields kept."""
     answers, requests, popular = _answers(spark, data_dir, min_ratings, k)
     records = recommend.recommendation_records(requests, answers, popular)
-    path = f"{_table_dir(spark, data_dir, f'records_m{min_ratings}_k{k}')}/{store.new_snapshot_name()}"
+    path = f"{_table_dir(spark, data_dir, f'records_m{min_ratings}_k{k}', *REQUEST_INPUTS)}/{store.new_snapshot_name()}"
     sinks.write_records(records, path)
     return sinks.read_records(spark, path, records.schema)
 
@@ -618,14 +625,14 @@ def approx_most_rated_titles(spark: SparkSession, data_dir: str, n: int = 10) ->
 
 
 def factor_title_neighbours(spark: SparkSession, data_dir: str, min_ratings: int = MIN_RATINGS, k: int = K) -> DataFrame:
-    """Nearest co-rated popular titles in a learned ALS factor space."""
+    """Nearest popular titles in a learned ALS factor space."""
     store.work_root(spark)
     p = Popular(spark, data_dir, min_ratings, materialize=True)
     if p.matrix.limit(1).count() == 0:
         return spark.createDataFrame([], factors.NEIGHBOUR_SCHEMA)
     model, titles, _ = factors.fit_factors(p.matrix)
     learned = store.store_and_reload(spark, factors.title_factors(model, titles), _table_dir(spark, data_dir, f"title_factors_m{min_ratings}"))
-    return factors.factor_neighbours(learned, p.vectors, k)
+    return factors.factor_neighbours(learned, k)
 
 
 # ---------------------------------------------------------------- request monitoring

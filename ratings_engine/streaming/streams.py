@@ -159,12 +159,12 @@ def stream_title_rating_counts(spark: SparkSession, data_dir: str, max_files_per
     return table.select("title", "n_ratings", (F.col("s") / F.col("n_ratings")).alias("avg_rating"))
 
 
-CROSSING_STATE = "count LONG, smallest ARRAY<LONG>, done BOOLEAN"
+CROSSING_STATE = "smallest ARRAY<LONG>"
 CROSSING_OUTPUT = "title STRING, crossed_us LONG"
 
 
 def _crossing_fn(min_ratings: int):
-    """Per title: keep the ``min_ratings`` earliest arrival times until the title crosses, then report once.
+    """Per title: keep the ``min_ratings`` earliest arrival times, and report the last of them when it changes.
 
     Times are epoch microseconds, so state and output do not depend on the
     session time zone.  Each group's rows arrive as an iterator of chunks and
@@ -173,22 +173,13 @@ def _crossing_fn(min_ratings: int):
     """
 
     def update(key, chunks, state: GroupState):
-        if state.exists:
-            count, smallest, done = state.get
-            smallest = pd.Series(list(smallest or []), dtype="int64")
-        else:
-            count, smallest, done = 0, pd.Series([], dtype="int64"), False
+        smallest = pd.Series(list(state.get[0]) if state.exists else [], dtype="int64")
+        before = smallest.max() if len(smallest) >= min_ratings else None
         for pdf in chunks:
-            if done:
-                continue
-            times = pdf["ingested_us"].astype("int64")
-            count += len(times)
-            smallest = pd.concat([smallest, times], ignore_index=True).nsmallest(min_ratings)
-        if not done and count >= min_ratings:
-            state.update((int(count), [], True))
+            smallest = pd.concat([smallest, pdf["ingested_us"].astype("int64")], ignore_index=True).nsmallest(min_ratings)
+        state.update(([int(t) for t in smallest],))
+        if len(smallest) >= min_ratings and smallest.max() != before:
             yield pd.DataFrame({"title": [key[0]], "crossed_us": [int(smallest.max())]})
-        else:
-            state.update((int(count), [] if done else [int(t) for t in smallest], bool(done)))
 
     return update
 
@@ -196,12 +187,12 @@ def _crossing_fn(min_ratings: int):
 def stream_popularity_crossings(
     spark: SparkSession, data_dir: str, min_ratings: int = matrix.DEFAULT_MIN_RATINGS, max_files_per_trigger: int | None = None
 ) -> DataFrame:
-    """Arrival time at which each title reaches the popularity threshold, reported once per title.
+    """Arrival time at which each title reaches the popularity threshold, whatever order the files come in.
 
-    State per title is bounded: its ``min_ratings`` earliest arrival times
-    until it crosses, then a flag.  The crossing time is the
-    ``min_ratings``-th smallest ``ingested_at`` seen, which is final because
-    the stream arrives in ``ingested_at`` order.
+    The crossing time is the ``min_ratings``-th smallest ``ingested_at`` seen, so
+    the state of a title is bounded by that many times.  Earlier rows in a
+    later file can only move a crossing back: each correction is appended, and
+    the least time reported for a title is the valid one.
     """
     base = _stream_dir(spark, data_dir, f"popularity_crossings_m{min_ratings}")
     rows = _titled_explicit_stream(spark, data_dir, max_files_per_trigger).select(
@@ -212,6 +203,7 @@ def stream_popularity_crossings(
     )
     _run(crossings.writeStream.format("parquet").outputMode("append"), f"{base}/checkpoint", f"{base}/table")
     stored = spark.read.schema(CROSSING_OUTPUT).parquet(f"{base}/table")
+    stored = stored.groupBy("title").agg(F.min("crossed_us").alias("crossed_us"))
     return stored.select("title", F.timestamp_micros("crossed_us").alias("crossed_at"))
 
 

@@ -5,7 +5,7 @@ from __future__ import annotations
 import numpy as np
 from pyspark.sql import functions as F
 
-from ratings_engine.operators import factors, similarity
+from ratings_engine.operators import factors
 
 
 def synthetic_cells(seed: int = 0):
@@ -42,7 +42,7 @@ def test_factor_neighbours_stay_in_their_group(spark):
     cells, n_titles = synthetic_cells(1)
     df = spark.createDataFrame(cells, "title string, user_id bigint, value double")
     model, titles, _ = factors.fit_factors(df, rank=2, max_iter=15, reg_param=0.05)
-    table = factors.factor_neighbours(factors.title_factors(model, titles), similarity.item_vectors(df), k=3).collect()
+    table = factors.factor_neighbours(factors.title_factors(model, titles), k=3).collect()
     assert all(r.title != r.neighbour for r in table)
     half = n_titles // 2
 
@@ -52,3 +52,15 @@ def test_factor_neighbours_stay_in_their_group(spark):
     first = [r for r in table if r["rank"] == 1]
     assert len(first) == n_titles
     assert sum(group(r.title) == group(r.neighbour) for r in first) >= 0.9 * n_titles
+
+
+def test_factor_neighbours_search_every_title_in_any_block_size(spark, monkeypatch):
+    rng = np.random.default_rng(4)
+    vectors = {f"t{i:03d}": rng.normal(size=5) for i in range(70)}
+    frame = spark.createDataFrame([(t, v.tolist()) for t, v in vectors.items()], "title string, factors array<float>")
+    monkeypatch.setattr(factors, "BLOCK", 16)
+    found = {(r.title, r["rank"]): r.neighbour for r in factors.factor_neighbours(frame, k=4).collect()}
+    unit = {t: v / np.linalg.norm(v) for t, v in vectors.items()}
+    for title in vectors:
+        nearest = sorted((t for t in vectors if t != title), key=lambda t: -unit[t] @ unit[title])[:4]
+        assert [found[title, rank] for rank in (1, 2, 3, 4)] == nearest

@@ -55,3 +55,31 @@ def test_fingerprint_follows_the_input_files(spark):
     spark.range(2).write.mode("append").parquet(folder)
     assert store.input_fingerprint(spark, [folder]) != first
     assert store.input_fingerprint(spark, [folder + "-missing"]) != first
+
+
+def test_positions_are_dense_without_shared_shuffles(spark):
+    from ratings_engine.operators.recommend import ordered_positions
+
+    values = spark.range(1_000_000).selectExpr("md5(string(id)) AS title")
+    reuse = spark.conf.get("spark.sql.exchange.reuse")
+    spark.conf.set("spark.sql.exchange.reuse", "false")
+    try:
+        row = ordered_positions(values, "title").selectExpr("count(DISTINCT position)", "min(position)", "max(position)").first()
+    finally:
+        spark.conf.set("spark.sql.exchange.reuse", reuse)
+    assert tuple(row) == (1_000_000, 0, 999_999)
+
+
+def test_new_requests_leave_the_neighbour_table_in_use(spark, sf001, tmp_path):
+    from ratings_engine.plans import jobs
+    from ratings_engine.sources import store
+
+    for name in ("ratings", "books", "lookup_requests"):
+        spark.read.parquet(f"{sf001}/{name}.parquet").write.parquet(f"{tmp_path}/{name}.parquet")
+    args = (spark, str(tmp_path), 50, 5)
+    answered = jobs.answer_lookup_requests(*args).select("request_id").distinct().count()
+    before = store.complete_snapshot_paths(spark, jobs._neighbour_dir(*args))
+    extra = spark.read.parquet(f"{sf001}/lookup_requests.parquet").limit(5).selectExpr("request_id + 10000000 AS request_id", "title", "user_id", "requested_at")
+    extra.write.mode("append").parquet(f"{tmp_path}/lookup_requests.parquet")
+    assert jobs.answer_lookup_requests(*args).select("request_id").distinct().count() > answered
+    assert store.complete_snapshot_paths(spark, jobs._neighbour_dir(*args)) == before

@@ -110,3 +110,16 @@ def test_compacted_changelog_reads_the_same(spark, split_dir):
     assert streams.compact_changelog(spark, changelog, ["user_id", "isbn"]) is not None
     after = streams.stream_latest_ratings(spark, data_dir, max_files_per_trigger=1)
     assert normalised(after) == normalised(before)
+
+
+def test_a_later_file_with_earlier_arrivals_moves_a_crossing_back(spark, tmp_path):
+    books = spark.createDataFrame([("0000000001", "One")], "isbn string, title string")
+    for column in ("author", "year_of_publication", "publisher", "image_url_s", "image_url_m", "image_url_l"):
+        books = books.withColumn(column, F.lit(None).cast("string"))
+    books.write.parquet(f"{tmp_path}/books.parquet")
+    for hours in ((10, 11), (1, 2)):
+        rows = spark.createDataFrame([(h, f"2005-01-01 {h:02d}:00:00") for h in hours], "user_id long, at string")
+        rows = rows.selectExpr("user_id", "'0000000001' AS isbn", "5D AS rating", "timestamp(at) AS rated_at", "timestamp(at) AS ingested_at")
+        rows.coalesce(1).write.mode("append").parquet(f"{tmp_path}/ratings.parquet")
+        found = streams.stream_popularity_crossings(spark, str(tmp_path), min_ratings=2).collect()
+        assert [(r.title, r.crossed_at.hour) for r in found] == [("One", hours[1])]
