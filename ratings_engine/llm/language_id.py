@@ -124,7 +124,8 @@ def train(labelled: DataFrame, id_col: str = "doc_id", text_col: str = "text", l
     if not total:
         return None
     share = F.lit(SAMPLE / total) / F.col("count")
-    drawn = rows.join(counts, "lang").where(F.pmod(F.xxhash64("id"), F.lit(1_000_000)) < share * 1_000_000)
+    # One row for each language; with more languages than the sample has texts, Spark picks the join.
+    drawn = rows.join(F.broadcast(counts) if total <= SAMPLE else counts, "lang").where(F.pmod(F.xxhash64("id"), F.lit(1_000_000)) < share * 1_000_000)
     start = F.pmod(F.xxhash64("id", F.lit(1)), F.greatest(F.length("text") - WINDOW, F.lit(1))) + 1
     drawn = drawn.select("lang", F.substring("text", start.cast("int"), F.lit(WINDOW)).alias("text")).limit(2 * SAMPLE)
     sample = sorted((r.lang, r.text) for r in drawn.collect())
