@@ -102,10 +102,15 @@ def plan_mix(docs: DataFrame, text_col: str = "text", source_col: str = "source"
 
 
 def mix_sources(docs: DataFrame, text_col: str = "text", source_col: str = "source", id_col: str = "doc_id", shards: int = SHARDS, seed: int = 0) -> DataFrame:
-    """The mixed documents: the columns of ``docs``, and ``shard``, one partition for each, in random order."""
-    planned = plan_mix(docs, text_col, source_col, id_col, shards, seed)
-    copies = planned.select(*docs.columns, F.posexplode("shards").alias("copy", "_shard")).withColumnRenamed("_shard", "shard")
-    return copies.repartition(shards, "shard").sortWithinPartitions("shard", F.xxhash64(id_col, "copy", F.lit(seed + 1))).drop("copy")
+    """The mixed documents: the columns of ``docs``, and ``shard``, which replaces a column of that name.
+
+    Rows are sorted by shard, and at random within it.  A shard larger than a task
+    can hold is spread over several.
+    """
+    row = F.struct(*docs.drop("shard").columns).alias("row")
+    keyed = docs.select(F.col(id_col).alias("id"), F.col(source_col).alias("source"), F.col(text_col).alias("text"), row)
+    copies = plan_mix(keyed, "text", "source", "id", shards, seed).select("id", "row", F.posexplode("shards").alias("copy", "shard"))
+    return copies.orderBy("shard", F.xxhash64("id", "copy", F.lit(seed + 1))).select("row.*", "shard")
 
 
 def document_mix(spark: SparkSession, data_dir: str) -> DataFrame:
