@@ -3,24 +3,20 @@
 * Distinct raters use a HyperLogLog sketch per title (``hll_sketch_agg``),
   which merges partial sketches across tasks, so memory per title is fixed
   however many readers a title has.
-* The most-rated titles use Misra-Gries summaries: each task keeps at most
-  ``counters`` titles while it scans, summaries merge by adding counts, and
-  every estimate is below the true count by at most ``N / (counters + 1)``
-  for ``N`` rows in total (Agarwal et al., "Mergeable Summaries", PODS 2012).
+* The most-rated titles use a frequent-items sketch (``approx_top_k``), which
+  keeps a fixed number of counters per task.  With 10,000 tracked titles an
+  estimate is off by less than 0.1% of all rows.
 """
 
 from __future__ import annotations
 
-from collections.abc import Iterator
-
-import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from ratings_engine.operators.leaderboards import ranked
 
 HLL_LG_K = 14
-COUNTERS = 4000
+TRACKED_TITLES = 10_000
 
 
 def approx_distinct_raters(rows: DataFrame, lg_k: int = HLL_LG_K) -> DataFrame:
@@ -30,23 +26,9 @@ def approx_distinct_raters(rows: DataFrame, lg_k: int = HLL_LG_K) -> DataFrame:
     )
 
 
-def _misra_gries(counters: int):
-    def summarise(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        summary = pd.Series(dtype="int64")
-        for pdf in batches:
-            summary = summary.add(pdf["title"].value_counts(), fill_value=0).astype("int64")
-            if len(summary) > counters:
-                cut = summary.nlargest(counters + 1).iloc[-1]
-                summary = summary - cut
-                summary = summary[summary > 0]
-        yield pd.DataFrame({"title": summary.index.astype("object"), "est": summary.to_numpy(dtype="int64")})
-
-    return summarise
-
-
-def approx_top_titles(rows: DataFrame, n: int = 10, counters: int = COUNTERS) -> DataFrame:
+def approx_top_titles(rows: DataFrame, n: int = 10, tracked: int = TRACKED_TITLES) -> DataFrame:
     """The ``n`` titles with the largest estimated row counts, in one pass with bounded memory per task."""
-    summaries = rows.select("title").mapInPandas(_misra_gries(counters), "title STRING, est LONG")
-    merged = summaries.groupBy("title").agg(F.sum("est").cast("bigint").alias("est_ratings"))
+    top = rows.agg(F.expr(f"approx_top_k(title, {n}, {tracked})").alias("top")).select(F.inline("top"))
+    counts = top.select(F.col("item").alias("title"), F.col("count").alias("est_ratings"))
     order = [F.col("est_ratings").desc(), F.col("title").asc_nulls_last()]
-    return ranked(merged, order, n, ["title", "est_ratings"])
+    return ranked(counts, order, n, ["title", "est_ratings"])

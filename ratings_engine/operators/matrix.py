@@ -162,10 +162,10 @@ def threshold_sweep(cells: DataFrame, thresholds=SWEEP_THRESHOLDS) -> DataFrame:
     )
 
 
-def attribute_matrix(books: DataFrame) -> DataFrame:
-    """Title-by-ISBN cells of mean parsed publication year (0 when no year parses)."""
+def attribute_matrix(books: DataFrame, feature: str = "isbn") -> DataFrame:
+    """Cells of mean parsed publication year (0 when no year parses), by title and one catalogue column."""
     return (
         books.where(F.col("title").isNotNull())
-        .groupBy("title", "isbn")
+        .groupBy("title", feature)
         .agg(F.coalesce(F.avg(parse_year(F.col("year_of_publication"))), F.lit(0.0)).alias("value"))
     )

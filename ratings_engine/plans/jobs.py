@@ -97,11 +97,29 @@ def catalogue_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def latest_ratings(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Current rating per (reader, edition), merged into a keyed table."""
+    """Current rating per (reader, edition), kept as a keyed table into which each run merges the new files.
+
+    The names of the merged files are stored beside the table, so a rerun on the same
+    files changes nothing.  If one of them was changed or removed, the table is built anew.
+    """
     (ratings,) = _inputs(spark, data_dir, "ratings")
-    return store.store_and_reload(
-        spark, merges.merge_latest(None, ratings), _table_dir(spark, data_dir, "latest_ratings", "ratings")
-    )
+    folder = f"{store.dataset_root(spark, data_dir)}/latest_ratings"
+    file = F.col("_metadata.file_path")
+    files = ratings.select(file, "_metadata.file_size", "_metadata.file_modification_time").distinct()
+    current, fresh = None, ratings
+    stored = store.latest_snapshot(spark, f"{folder}/rows")
+    if stored is not None:
+        merged = spark.read.parquet(f"{folder}/files/{stored.rsplit('/', 1)[1]}")
+        if merged.join(files, files.columns, "left_anti").isEmpty():
+            current = spark.read.parquet(stored)
+            arrived = [r.file_path for r in files.join(merged, files.columns, "left_anti").collect()]
+            if not arrived:
+                return current
+            fresh = ratings.where(file.isin(arrived))
+    # The rows are written last: only a table whose list of files is complete is ever read.
+    name = store.new_snapshot_name()
+    store.write_snapshot(files, f"{folder}/files", name)
+    return spark.read.parquet(store.write_snapshot(merges.merge_latest(current, fresh), f"{folder}/rows", name))
 
 
 # ---------------------------------------------------------------- profiling and quality
@@ -338,10 +356,10 @@ def popularity_threshold_sweep(spark: SparkSession, data_dir: str) -> DataFrame:
     return matrix.threshold_sweep(matrix.cell_sums(ratings, books))
 
 
-def attribute_matrix(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Title-by-ISBN matrix of mean publication year."""
+def attribute_matrix(spark: SparkSession, data_dir: str, feature: str = "isbn") -> DataFrame:
+    """Matrix of mean publication year, by title and ISBN or another column of the catalogue."""
     (books,) = _inputs(spark, data_dir, "books")
-    return matrix.attribute_matrix(books)
+    return matrix.attribute_matrix(books, feature)
 
 
 # ---------------------------------------------------------------- similarity
@@ -388,11 +406,9 @@ def cosine_distances(spark: SparkSession, data_dir: str, min_ratings: int = MIN_
     return similarity.cosine_distances(Popular(spark, data_dir, min_ratings, materialize=True).vectors)
 
 
-def build_neighbour_table(
-    spark: SparkSession, data_dir: str, min_ratings: int = MIN_RATINGS, k: int = K, popular: Popular | None = None
-) -> DataFrame:
+def build_neighbour_table(spark: SparkSession, data_dir: str, min_ratings: int = MIN_RATINGS, k: int = K) -> DataFrame:
     """Compute the neighbour table, store it as a new snapshot and return the stored rows."""
-    p = popular or Popular(spark, data_dir, min_ratings, materialize=True)
+    p = Popular(spark, data_dir, min_ratings, materialize=True)
     table = similarity.nearest(p.popular, p.vectors, k)
     return store.store_and_reload(spark, table, _neighbour_dir(spark, data_dir, min_ratings, k))
 
@@ -476,14 +492,18 @@ def recommendation_records(spark: SparkSession, data_dir: str, min_ratings: int
     return sinks.read_records(spark, path, records.schema)
 
 
-def attribute_recommendations(spark: SparkSession, data_dir: str, k: int = K) -> DataFrame:
-    """Listings of the titles nearest to each requested title by publication-year vectors."""
+def attribute_recommendations(spark: SparkSession, data_dir: str, k: int = K, feature: str = "isbn") -> DataFrame:
+    """Listings of the titles nearest to each requested title by publication-year vectors.
+
+    An ISBN belongs to one title as a rule, so by default all titles are equally far
+    apart.  With ``feature="author"`` or ``"publisher"``, titles that share one are near.
+    """
     requests, books = _inputs(spark, data_dir, "lookup_requests", "books")
-    cells = matrix.attribute_matrix(books)
+    cells = _stored(spark, matrix.attribute_matrix(books, feature), _table_dir(spark, data_dir, f"attribute_cells_{feature}", "books"))
     titles = cells.select("title").distinct()
     asked = requests.select("title").distinct().join(titles, "title", "left_semi")
-    vectors = similarity.item_vectors(cells, feature="isbn")
-    neighbours = similarity.nearest(titles, vectors, k, queries=asked, feature="isbn")
+    vectors = similarity.item_vectors(cells, feature=feature)
+    neighbours = similarity.nearest(titles, vectors, k, queries=asked, feature=feature)
     return recommend.attribute_recommendations(requests, books, neighbours)
 
 
@@ -508,25 +528,37 @@ def _stored_state(spark: SparkSession, root: str) -> refresh.NeighbourState | No
     return refresh.NeighbourState(**parts)
 
 
-def _build_then_refresh(
+def _state_root(spark: SparkSession, data_dir: str, min_ratings: int, k: int) -> str:
+    return _table_dir(spark, data_dir, f"neighbour_state_m{min_ratings}_k{k}")
+
+
+def _built_to_cut(
     spark: SparkSession, data_dir: str, min_ratings: int, k: int, cut_us: int | None
-) -> tuple[refresh.NeighbourState, refresh.NeighbourState]:
-    """The state stored for rows up to the cut (built once per cut), and its refresh with the rest."""
+) -> tuple[refresh.NeighbourState, DataFrame]:
+    """The state stored for rows up to the cut (built once per cut), and the rows after it."""
     ratings, books = _inputs(spark, data_dir, "ratings", "books")
     arrival = F.unix_micros("ingested_at")
     if cut_us is None:
         cut_us = ratings.agg(F.percentile_approx(arrival, 0.9, 10000)).first()[0]
-    root = _table_dir(spark, data_dir, f"neighbour_state_m{min_ratings}_k{k}")
     if cut_us is None:
         old_rows, new_rows = ratings.limit(0), ratings
     else:
         old_rows, new_rows = ratings.where(arrival <= F.lit(cut_us)), ratings.where(arrival > F.lit(cut_us))
-    built_root = f"{root}/built_to_{cut_us}"
+    built_root = f"{_state_root(spark, data_dir, min_ratings, k)}/built_to_{cut_us}"
     stored = _stored_state(spark, built_root)
     if stored is None:
         stored = refresh.build_state(old_rows, books, min_ratings, k, keep=_keeper(spark, built_root))
-    refreshed = refresh.refresh_state(stored, new_rows, books, min_ratings, k, keep=_keeper(spark, f"{root}/refreshed"))
-    return stored, refreshed
+    return stored, new_rows
+
+
+def _build_then_refresh(
+    spark: SparkSession, data_dir: str, min_ratings: int, k: int, cut_us: int | None
+) -> tuple[refresh.NeighbourState, refresh.NeighbourState]:
+    """The state stored for rows up to the cut, and its refresh with the rest."""
+    stored, new_rows = _built_to_cut(spark, data_dir, min_ratings, k, cut_us)
+    (books,) = _inputs(spark, data_dir, "books")
+    keep = _keeper(spark, f"{_state_root(spark, data_dir, min_ratings, k)}/refreshed")
+    return stored, refresh.refresh_state(stored, new_rows, books, min_ratings, k, keep=keep)
 
 
 def neighbour_table_refresh(
@@ -563,7 +595,7 @@ def neighbour_hit_rate(
     arrival = F.unix_micros("ingested_at")
     if cut_us is None:
         cut_us = ratings.agg(F.percentile_approx(arrival, 0.9, 10000)).first()[0]
-    stored, _ = _build_then_refresh(spark, data_dir, min_ratings, k, cut_us)
+    stored, _ = _built_to_cut(spark, data_dir, min_ratings, k, cut_us)
     old = prepare.titled_explicit_ratings(ratings.where(arrival <= F.lit(cut_us)), books).select("user_id", "title").distinct()
     popular = matrix.popular_titles(matrix.counts_from_cells(stored.cells), min_ratings)
     new = (
@@ -602,12 +634,13 @@ def title_similarity_clusters(spark: SparkSession, data_dir: str, min_ratings: i
     Neighbour rows at a rounded distance below 1 are undirected edges.
     """
     store.work_root(spark)
-    p = Popular(spark, data_dir, min_ratings, materialize=True)
-    table = build_neighbour_table(spark, data_dir, min_ratings, k, popular=p)
+    ratings, books = _inputs(spark, data_dir, "ratings", "books")
+    popular = matrix.popular_titles(matrix.rating_counts(ratings, books), min_ratings)
+    table = neighbour_table(spark, data_dir, min_ratings, k)
     edges = table.where(F.round("distance", similarity.ROUND_PLACES) < F.lit(1.0)).select(
         F.col("title").alias("u"), F.col("neighbour").alias("v")
     )
-    return clusters.components(p.popular.select("title"), edges, work_dir=_table_dir(spark, data_dir, "work_cluster_edges"))
+    return clusters.components(popular.select("title"), edges, work_dir=_table_dir(spark, data_dir, "work_cluster_edges"))
 
 
 def approx_distinct_raters(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -133,6 +133,13 @@ def test_attribute_neighbours_default_is_alphabetical(spark, hand):
     assert all(r.distance == 1.0 for r in rows)
 
 
+def test_attribute_neighbours_by_publisher(spark, hand):
+    rows = [r for r in jobs.attribute_recommendations(spark, hand, k=1, feature="publisher").collect() if r.request_id == 5]
+    # Birch has 1995 for North; Alder has 1990 for North and 2000 for South.
+    assert {r.title for r in rows} == {"Alder"}
+    assert all(r.distance == pytest.approx(1 - 1990 / (1990**2 + 2000**2) ** 0.5) for r in rows)
+
+
 def test_rating_mix_separates_implicit_zeros(spark, hand):
     mix = {r.title: r for r in jobs.title_rating_mix(spark, hand).collect()}
     alder = mix["Alder"]
