@@ -4,7 +4,8 @@ Features of a whole text: how dense insults and threats are, how close insults
 stand to words like "you", how much is in capitals or punctuation, and how many
 insults are disguised ("1d10t").  The short English list of insults is joined by a
 lexicon learned from the labels: words of any language that toxic documents hold
-far more often than others.  Trees are fitted to labelled documents, and an isotonic
+far more often than others.  Stems are learned the same way, for insults that come with
+many endings.  Trees are fitted to labelled documents, and an isotonic
 regression on labelled documents that the trees have not seen turns their output
 into probabilities.
 """
@@ -36,12 +37,14 @@ SECOND_PERSON = "you your yours yourself u ur du dich dir dein deine tu te ton t
 #: Digits and signs that stand for letters in disguised words.
 DISGUISES = {"0": "o", "1": "i", "3": "e", "4": "a", "5": "s", "7": "t", "@": "a", "$": "s", "!": "i"}
 NEAR = 3
-FEATURES = ["insults", "learned", "learned_count", "threats", "aimed", "disguised", "capitals", "punctuation", "exclamations", "log_words"]
+FEATURES = ["insults", "learned", "learned_count", "stems", "stem_count", "threats", "aimed", "disguised", "capitals", "punctuation", "exclamations", "log_words"]
 #: At most about this many labels are used for training, drawn by a hash of the document's id.
 SAMPLE = 25_000
 #: Most of the contexts of a learned word are toxic.  The lexicon keeps so many words with the best evidence.
 LEAST_SHARE = 0.5
 LEXICON = 500
+#: A stem is the beginning of a word, up to so many bytes of UTF-8.
+STEM = 6
 THRESHOLD = 0.3
 
 UNMASKED = PLAIN.copy()
@@ -49,12 +52,12 @@ for sign, letter in DISGUISES.items():
     UNMASKED[ord(sign)] = ord(letter)
 
 
-def _hashes(words: list[str], symbols: np.ndarray = PLAIN) -> np.ndarray:
-    return word_hashes(pa.array(words), symbols)[0]
+def _hashes(words: list[str], symbols: np.ndarray = PLAIN, n_bytes: int | None = None) -> np.ndarray:
+    return word_hashes(pa.array(words), symbols, n_bytes)[0]
 
 
-def features(texts: pa.Array, lexicon: list[str]) -> np.ndarray:
-    """One row of ``FEATURES`` for each text."""
+def features(texts: pa.Array, lexicon: list[str], stems: list[str]) -> np.ndarray:
+    """One row of ``FEATURES`` for each text; ``stems`` has a word for each learned stem."""
     data, starts = text_bytes(texts)
     words, offsets = word_hashes(texts, PLAIN)
     unmasked, unmasked_offsets = word_hashes(texts, UNMASKED)
@@ -64,6 +67,7 @@ def features(texts: pa.Array, lexicon: list[str]) -> np.ndarray:
         return total[bounds[1:]] - total[bounds[:-1]]
 
     learned = np.isin(words, _hashes(lexicon))
+    stem = per_text(np.isin(word_hashes(texts, PLAIN, STEM)[0], _hashes(stems, n_bytes=STEM)), offsets)
     insult, you = np.isin(words, _hashes(INSULTS)) | learned, np.isin(words, _hashes(SECOND_PERSON))
     close = np.convolve(you, np.ones(2 * NEAR + 1), "same")[: len(you)] > 0 if len(you) > 2 * NEAR else you
     n_words, n_bytes = np.maximum(np.diff(offsets), 1), np.maximum(np.diff(starts), 1)
@@ -74,6 +78,8 @@ def features(texts: pa.Array, lexicon: list[str]) -> np.ndarray:
             insults / n_words,
             per_text(learned, offsets) / n_words,
             np.log1p(per_text(learned, offsets)),
+            stem / n_words,
+            np.log1p(stem),
             per_text(np.isin(words, _hashes(THREATS)), offsets) / n_words,
             per_text(insult & close, offsets) / n_words,
             np.maximum(per_text(np.isin(unmasked, _hashes([*INSULTS, *lexicon])), unmasked_offsets) - insults, 0) / n_words,
@@ -86,19 +92,22 @@ def features(texts: pa.Array, lexicon: list[str]) -> np.ndarray:
     )
 
 
-def _measure(lexicon: list[str]):
+def _measure(lexicon: list[str], stems: list[str]):
     def measured(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for part in pieces(batch, "text"):
-                values = features(part.column("text"), lexicon)
+                values = features(part.column("text"), lexicon, stems)
                 yield pa.RecordBatch.from_arrays([part.column("id"), *map(pa.array, values.T)], names=["id", *FEATURES])
 
     return measured
 
 
-def learned_lexicon(texts: DataFrame) -> list[str]:
+def learned_lexicon(texts: DataFrame, n_bytes: int | None = None) -> list[str]:
     """Words that stand out in toxic texts, from rows ``(text, label)``.
 
+    With ``n_bytes``, words that begin with the same bytes count as one, and the first
+    of them in order stands for all.
+
     A word counts once for each word that follows it, so that copies of one toxic
     text do not make all of its words look toxic.  The evidence of a word is the
     log likelihood ratio of its own share of toxic contexts against the overall one; it
@@ -107,8 +116,10 @@ def learned_lexicon(texts: DataFrame) -> list[str]:
     folded = F.translate("text", "ABCDEFGHIJKLMNOPQRSTUVWXYZ", "abcdefghijklmnopqrstuvwxyz")
     words = texts.select("label", F.split(folded, r"[\x00-\x2F\x3A-\x60\x7B-\x7F]+").alias("w")).where("size(w) > 0")
     pairs = words.select("label", F.explode(F.arrays_zip(F.col("w").alias("word"), F.slice("w", 2, F.size("w")).alias("next"))).alias("p"))
-    pairs = pairs.select("label", "p.*").where("word != ''").groupBy("word", "next").agg(F.max("label").alias("toxic"), F.min("label").alias("low"))
-    counts = stored(pairs.groupBy("word").agg(F.sum("toxic").alias("bad"), F.sum(1 - F.col("low")).alias("good")), "word_contexts")
+    unit = F.encode("word", "UTF-8") if n_bytes is None else F.substring(F.encode("word", "UTF-8"), 1, n_bytes)
+    pairs = pairs.select("label", "p.*").where("word != ''").groupBy(unit.alias("unit"), "next")
+    pairs = pairs.agg(F.min("word").alias("word"), F.max("label").alias("toxic"), F.min("label").alias("low"))
+    counts = stored(pairs.groupBy("unit").agg(F.min("word").alias("word"), F.sum("toxic").alias("bad"), F.sum(1 - F.col("low")).alias("good")), "word_contexts")
     size, bad, good = counts.agg(F.count("word"), F.sum("bad"), F.sum("good")).first()
     if not bad or not good:
         return []
@@ -136,8 +147,8 @@ def score_toxicity(docs: DataFrame, labels: DataFrame, id_col: str = "doc_id", t
     if not n or toxic in (0, n):
         return _result(rows.withColumn("score", F.lit(float(toxic or 0) / max(n, 1))), id_col)
 
-    lexicon = learned_lexicon(labelled)
-    measured = stored(rows.mapInArrow(_measure(lexicon), f"id {kind}, " + ", ".join(f"{f} double" for f in FEATURES)), "toxicity_features")
+    lexicon, stems = learned_lexicon(labelled), learned_lexicon(labelled, STEM)
+    measured = stored(rows.mapInArrow(_measure(lexicon, stems), f"id {kind}, " + ", ".join(f"{f} double" for f in FEATURES)), "toxicity_features")
     calibrates = F.pmod(F.xxhash64("id", F.lit(1)), F.lit(4)) == 0
     known = stored(measured.join(F.broadcast(sample), "id").withColumn("calibrates", calibrates), "toxicity_sample")
     vector = VectorAssembler(inputCols=FEATURES, outputCol="features")

@@ -72,8 +72,11 @@ def text_bytes(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     return whole[offsets[0] : offsets[-1]], offsets - offsets[0]
 
 
-def word_hashes(texts: pa.Array, symbols: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """Hash of every word, and the index of each text's first word (one more entry ends the last text)."""
+def word_hashes(texts: pa.Array, symbols: np.ndarray, n_bytes: int | None = None) -> tuple[np.ndarray, np.ndarray]:
+    """Hash of every word, and the index of each text's first word (one more entry ends the last text).
+
+    With ``n_bytes``, only so many bytes at the beginning of each word count.
+    """
     data, offsets = text_bytes(texts)
     symbol = symbols[data]
     inside = symbol != 0
@@ -87,7 +90,10 @@ def word_hashes(texts: pa.Array, symbols: np.ndarray) -> tuple[np.ndarray, np.nd
         return np.zeros(0, np.uint64), np.zeros(len(offsets), np.int64)
     lengths = np.diff(heads, append=len(at))
     place = np.arange(len(at)) - np.repeat(heads, lengths)
-    hashes = np.add.reduceat(BYTE_KEYS[symbol[at]] * powers(BASE, int(lengths.max()))[place], heads)
+    keys = BYTE_KEYS[symbol[at]] * powers(BASE, int(lengths.max()))[place]
+    if n_bytes is not None:
+        keys[place >= n_bytes] = 0
+    hashes = np.add.reduceat(keys, heads)
     return mix(hashes), np.searchsorted(at[heads], offsets)
 
 

@@ -46,6 +46,19 @@ def test_toxicity_of_unseen_texts(spark, docs, no_docs):
     assert toxicity.score_toxicity(no_docs, known).count() == 0
 
 
+def test_insults_with_new_endings_are_found(spark):
+    # The stem "grmpfl" is invented; no ending occurs twice.
+    rows = []
+    for i in range(400):
+        words = prose(3000 + i, 60)
+        for k in range(4 * (i % 5 == 0)):
+            words.insert(13 * k, f"grmpfl{chr(97 + i % 26)}{chr(97 + i // 26)}{chr(97 + k)}")
+        rows.append((i, " ".join(words), int(i % 5 == 0)))
+    frame = spark.createDataFrame(rows, "doc_id long, text string, toxic int")
+    found = toxicity.score_toxicity(frame, frame.where("doc_id < 300")).where("doc_id >= 300").collect()
+    assert sum(r.predicted == (r.doc_id % 5 == 0) for r in found) >= 97
+
+
 def test_scores_match_counts_in_memory(docs, texts, no_docs):
     words = {i: (t or "").lower().split() for i, t in texts.items()}
     copies = {i: 2 if i == 1 else 1 for i in words}

@@ -19,6 +19,11 @@ def test_symbol_tables_fold_case_and_punctuation():
     assert upper == lower
 
 
+def test_words_can_be_compared_by_their_beginning():
+    hashes, offsets = word_hashes(pa.array(["étables étaient", "été"]), PLAIN, 4)
+    assert hashes[0] == hashes[1] != hashes[2] and offsets.tolist() == [0, 2, 3]
+
+
 def test_sequences_stay_inside_their_text():
     hashes, offsets = word_hashes(pa.array(["a b c", "b c", "c", "a b c d"]), AS_WRITTEN)
     runs, at, bounds = sequences(hashes, offsets, 2)
