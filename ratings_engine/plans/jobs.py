@@ -543,7 +543,8 @@ def _built_to_cut(
     if cut_us is None:
         old_rows, new_rows = ratings.limit(0), ratings
     else:
-        old_rows, new_rows = ratings.where(arrival <= F.lit(cut_us)), ratings.where(arrival > F.lit(cut_us))
+        # A row without an arrival time was in no earlier build, so it counts as new.
+        old_rows, new_rows = ratings.where(arrival <= F.lit(cut_us)), ratings.where(arrival.isNull() | (arrival > F.lit(cut_us)))
     built_root = f"{_state_root(spark, data_dir, min_ratings, k)}/built_to_{cut_us}"
     stored = _stored_state(spark, built_root)
     if stored is None:
@@ -567,10 +568,12 @@ def neighbour_table_refresh(
     """Build the neighbour table from rows ingested up to a cut time, then refresh it with the rest.
 
     The cut defaults to the 90th percentile of ``ingested_at``.  The refresh
-    reads the stored state and only the new rows, recomputes the pairs of
-    titles whose vectors changed, and stores the new table as a new snapshot.
+    reads the stored state and only the new rows, and recomputes the pairs of
+    titles whose vectors changed.  The result becomes the newest snapshot of the
+    neighbour table that request jobs read, so they need no full build.
     """
-    return _build_then_refresh(spark, data_dir, min_ratings, k, cut_us)[1].neighbours
+    refreshed = _build_then_refresh(spark, data_dir, min_ratings, k, cut_us)[1].neighbours
+    return store.store_and_reload(spark, refreshed, _neighbour_dir(spark, data_dir, min_ratings, k))
 
 
 def title_neighbour_changes(

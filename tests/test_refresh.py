@@ -5,6 +5,7 @@ from __future__ import annotations
 import duckdb
 
 from ratings_engine.plans import jobs, reference_sql
+from ratings_engine.sources import store
 from tests.compare import TABLES
 
 
@@ -46,6 +47,21 @@ def test_changes_match_a_brute_force_diff(spark, sf001):
     assert {t: [n for _, n in sorted(v)] for t, v in got_after.items()} == after
 
 
+def test_request_jobs_read_the_refreshed_table(spark, sf001, tmp_path):
+    # Some arrival times are removed for this test: such rows belong to the refresh.
+    ratings = spark.read.parquet(f"{sf001}/ratings.parquet")
+    ratings.selectExpr("user_id", "isbn", "rating", "rated_at", "if(user_id % 7 = 0, null, ingested_at) AS ingested_at").write.parquet(f"{tmp_path}/ratings.parquet")
+    spark.read.parquet(f"{sf001}/books.parquet").write.parquet(f"{tmp_path}/books.parquet")
+    args = (spark, str(tmp_path))
+    order = lambda table: sorted((r.title, r["rank"], r.neighbour, round(r.distance, 9)) for r in table.collect())
+    refreshed = order(jobs.neighbour_table_refresh(*args))
+    folder = jobs._neighbour_dir(*args, jobs.MIN_RATINGS, jobs.K)
+    assert len(store.complete_snapshot_paths(spark, folder)) == 1
+    assert order(jobs.neighbour_table(*args)) == refreshed
+    assert len(store.complete_snapshot_paths(spark, folder)) == 1
+    assert order(jobs.build_neighbour_table(*args)) == refreshed != []
+
+
 def test_hit_rate_matches_a_brute_force_count(spark, sf001):
     con = duckdb.connect()
     cut = con.execute(
