@@ -40,12 +40,21 @@ def seeds(words: np.ndarray, mask: tuple[int, ...]) -> np.ndarray:
     return value
 
 
-def overlap(same: np.ndarray) -> tuple[int, int]:
-    """The stretch with the most equal words for its replaced ones: each of those costs three."""
-    total = np.concatenate([[0], np.cumsum(np.where(same, 1, -3))])
-    gain = total - np.minimum.accumulate(total)
-    end = int(np.argmax(gain))
-    return int(np.argmin(total[: end + 1])), end
+def overlap(same: np.ndarray, least: int) -> tuple[int, int]:
+    """The stretch with the most equal words of all that have ``least`` of them and a share of ``LEAST_SHARE``.
+
+    It begins and ends with an equal word; ``(0, 0)`` if there is none.
+    """
+    at = np.flatnonzero(same)
+    if len(at) < max(least, 1):
+        return 0, 0
+    # From equal word i to equal word j the share is large enough where after[j] >= before[i].
+    count = np.arange(len(at))
+    before, after = count - LEAST_SHARE * at, count + 1 - LEAST_SHARE * (at + 1)
+    first = np.searchsorted(-np.minimum.accumulate(before), -after)
+    n = count + 1 - first
+    last = int(np.argmax(n))
+    return (int(at[first[last]]), int(at[last]) + 1) if n[last] >= least else (0, 0)
 
 
 def _finder(ids: list[int], texts: list[str]) -> Callable:
@@ -65,9 +74,9 @@ def _finder(ids: list[int], texts: list[str]) -> Callable:
             start, end = int(bounds[item]), int(bounds[item + 1])
             low, high = max(start, start - shift), min(end, start - shift + len(words))
             same = items[low:high] == words[low - start + shift : high - start + shift]
-            a, b = overlap(same)
+            a, b = overlap(same, min(LEAST_WORDS, end - start))
             n = int(same[a:b].sum())
-            if n >= min(LEAST_WORDS, end - start) and n >= LEAST_SHARE * (b - a) and n > best.get(item, (0,))[0]:
+            if n > best.get(item, (0,))[0]:
                 best[item] = (n, low - start + shift + a, low - start + shift + b)
         return best
 

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import hashlib
+import random
 import re
 
 from pyspark.sql import functions as F
@@ -88,6 +89,36 @@ def test_benchmark_passages_with_replaced_words_are_found(spark, docs):
     assert decontamination.contaminated(rows, benchmark.limit(0)).count() == 0
 
 
+def most_equal(item, words):
+    """Most equal words in any stretch of any overlay with at least 12 of them and 75 percent equal."""
+    most = 0
+    for shift in range(1 - len(item), len(words)):
+        same = [0 <= k + shift < len(words) and w == words[k + shift] for k, w in enumerate(item)]
+        for a in range(len(item)):
+            n = 0
+            for b in range(a, len(item)):
+                n += same[b]
+                if n >= 12 and 4 * n >= 3 * (b - a + 1):
+                    most = max(most, n)
+    return most
+
+
+def test_short_benchmark_passages_match_brute_force(spark):
+    cases = [(26, range(11, 15))]
+    for length, replaced in ((16, 2), (16, 4), (20, 4), (26, 5), (38, 7)):
+        cases += [(length, random.Random(length + k).sample(range(length), replaced)) for k in range(8)]
+    items, held, expected = [], [], {}
+    for i, (length, gone) in enumerate(cases):
+        item = prose(1000 + i, length)
+        words = prose(2000 + i, 15) + [f"new{k}" if k in gone else w for k, w in enumerate(item)] + prose(3000 + i, 15)
+        items.append((i, " ".join(item)))
+        held.append((i, " ".join(words)))
+        expected[i, i] = most_equal(item, words)
+    assert expected[0, 0] == 22 and min(expected.values()) >= 12
+    found = decontamination.contaminated(spark.createDataFrame(held, "doc_id long, text string"), spark.createDataFrame(items, "item_id long, text string"))
+    assert {(r.doc_id, r.item_id): r.n_same for r in found.collect()} == expected
+
+
 def test_empty_tables(no_docs):
     assert near_duplicates.near_duplicates(no_docs).count() == 0
     assert repeated_passages.remove_repeated_passages(no_docs).count() == 0
