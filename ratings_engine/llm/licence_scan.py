@@ -1,6 +1,6 @@
 """Licence notices in text, found by their rarest words and where those stand.
 
-Each licence has a notice, kept as a list of word positions.  Of the notice words
+Each licence has a notice, kept as a list of word positions.  Of the words of each notice
 that a document holds, the ones that the fewest documents hold are looked up first.
 Words of one notice that stand in the document as far apart as in the notice
 support the same shift; a shift with support is then checked on all words of the notice,
@@ -39,7 +39,7 @@ NOTICES = [
     ("cc-by", "licensed under a Creative Commons Attribution 4.0 International License", "creative commons attribution"),
     ("unlicense", "This is free and unencumbered software released into the public domain", "unencumbered software"),
 ]
-#: So many of a document's rarest notice words are looked up.
+#: So many of a document's rarest words of each notice are looked up: two more at least than a notice may lack.
 RAREST = 12
 #: Share of a notice's words that must stand in place.
 LEAST_SHARE = 0.6
@@ -100,7 +100,7 @@ def find_licences(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text
 
     # The index and the word frequencies have one row for each word of the notices above, so they are small.
     placed = held.join(F.broadcast(index), "word").withColumn("shift", F.col("at") - F.col("place"))
-    rarity = F.dense_rank().over(Window.partitionBy("id").orderBy("n_docs", "word"))
+    rarity = F.dense_rank().over(Window.partitionBy("id", "notice").orderBy("n_docs", "word"))
     looked_up = placed.join(F.broadcast(frequency), "word").withColumn("rarity", rarity).where(F.col("rarity") <= RAREST)
     spot = ["id", "notice", "shift"]
     supported = looked_up.groupBy(*spot).agg(F.count(F.lit(1)).alias("support")).where("support > 1")
