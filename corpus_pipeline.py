@@ -20,16 +20,31 @@ def with_language(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFr
     return found.withColumn("lang", F.coalesce("lang", "lang_pred")).select(*docs.columns)
 
 
+def with_row_key(docs: DataFrame) -> DataFrame:
+    """Add ``_row``, which is never null and tells all rows apart but those with the same id and text."""
+    return docs.withColumn("_row", F.xxhash64("doc_id", "text"))
+
+
 def without_near_duplicates(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
-    """Keep one document of each group of near duplicates."""
-    copies = near_duplicates.near_duplicates(docs).where(~F.col("kept")).select("doc_id")
-    return docs.join(copies, "doc_id", "left_anti").select(*docs.columns)
+    """Keep one row of each group of near duplicates: the one with the least id, if any has one."""
+    keyed = with_row_key(docs)
+    groups = stored(near_duplicates.near_duplicates(keyed, "_row").select("_row", "component_id"), "row_groups")
+    repeated = groups.groupBy("_row").count().where("count > 1").select("_row")
+    linked = groups.where("_row != component_id").select("component_id").distinct()
+    members = groups.distinct().join(linked, "component_id", "left_semi")
+    named = members.join(keyed.select("_row", "doc_id").distinct(), "_row")
+    first = F.min(F.struct(F.col("doc_id").isNull(), "doc_id", "_row"))["_row"].alias("first")
+    copies = members.join(named.groupBy("component_id").agg(first), "component_id").where("_row != first").select("_row")
+    left = keyed.join(copies, "_row", "left_anti")
+    once = left.join(repeated, "_row", "left_anti")
+    return once.unionByName(left.join(repeated, "_row", "left_semi").dropDuplicates(["_row"])).select(*docs.columns)
 
 
 def without_benchmark(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """Drop documents that hold a passage of the benchmark."""
-    leaks = decontamination.contaminated(docs, spark.read.parquet(f"{data_dir}/benchmark.parquet")).select("doc_id").distinct()
-    return docs.join(leaks, "doc_id", "left_anti").select(*docs.columns)
+    keyed = with_row_key(docs)
+    leaks = decontamination.contaminated(keyed, spark.read.parquet(f"{data_dir}/benchmark.parquet"), "_row").select("_row").distinct()
+    return keyed.join(leaks, "_row", "left_anti").select(*docs.columns)
 
 
 def without_secrets(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:

@@ -2,7 +2,10 @@
 
 from __future__ import annotations
 
+from pyspark.sql import functions as F
+
 import corpus_pipeline
+from tests.llm.conftest import prose
 
 
 def test_every_stage_takes_effect_and_clean_documents_stay(spark, docs, texts, tmp_path):
@@ -23,3 +26,14 @@ def test_every_stage_takes_effect_and_clean_documents_stay(spark, docs, texts, t
     text = next(r.text for r in current.collect() if r.doc_id == 20)
     assert text.startswith("the [removed] w")
     assert {r.doc_id for r in corpus_pipeline.run(spark, str(tmp_path)).collect()} <= kept[3]
+
+
+def test_rows_without_an_id_and_repeated_rows_are_removed(spark, tmp_path):
+    item, other = " ".join(prose(41, 40)), " ".join(prose(42, 90))
+    rows = [(None, item), (5, other), (5, other), (None, other), (3, other + " end"), (7, "alone"), (7, "alone")]
+    frame = spark.createDataFrame(rows, "doc_id long, text string")
+    spark.createDataFrame([(1, item)], "item_id long, text string").write.parquet(f"{tmp_path}/benchmark.parquet")
+    single = corpus_pipeline.without_near_duplicates(spark, frame, str(tmp_path))
+    assert sorted((r.doc_id or 0, r.text) for r in single.collect()) == [(0, item), (3, other + " end"), (7, "alone")]
+    clean = corpus_pipeline.without_benchmark(spark, frame, str(tmp_path))
+    assert clean.count() == 6 and clean.where(F.col("text") == item).count() == 0
