@@ -12,6 +12,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from ratings_engine.functions.columns import present
 from ratings_engine.operators.prepare import (
     filter_title,
     isbn_rating_sums,
@@ -122,3 +123,27 @@ def title_rating_mix(ratings: DataFrame, books: DataFrame) -> DataFrame:
         _mean(F.col("s_explicit"), F.col("explicit")).alias("avg_explicit"),
         F.when(F.col("present") > F.lit(0), F.col("zeros") / F.col("present")).alias("implicit_share"),
     )
+
+
+def monthly_title_counts(ratings: DataFrame, books: DataFrame) -> DataFrame:
+    """``(title, month, n_ratings)``: present ratings of each title by UTC calendar month of ``rated_at``."""
+    day = F.date_from_unix_date(F.floor(F.unix_micros("rated_at") / F.lit(86_400_000_000)).cast("int"))
+    dated = ratings.where(present(F.col("rating")) & F.col("rated_at").isNotNull())
+    per_isbn = dated.groupBy("isbn", F.trunc(day, "month").alias("month")).agg(F.count(F.lit(1)).alias("n"))
+    return per_isbn.join(title_pairs(books, keep_null_titles=False), "isbn").groupBy("title", "month").agg(F.sum("n").alias("n_ratings"))
+
+
+def rising_titles(monthly: DataFrame, n: int = 10) -> DataFrame:
+    """The ``n`` titles of each month that gained most ratings over the month before.
+
+    A title without ratings in the month before starts from 0.  The first month of all
+    has nothing to compare with and is left out.
+    """
+    before = Window.partitionBy("title").orderBy("month")
+    follows = F.lag("month").over(before) == F.add_months("month", -1)
+    change = F.col("n_ratings") - F.when(follows, F.lag("n_ratings").over(before)).otherwise(0)
+    first = monthly.agg(F.min("month")).first()[0]
+    later = monthly.withColumn("rise", change).where(F.col("month") > F.lit(first))
+    order = Window.partitionBy("month").orderBy(F.col("rise").desc(), F.col("n_ratings").desc(), "title")
+    ranked = later.where("rise > 0").withColumn("rank", F.row_number().over(order).cast("bigint")).where(F.col("rank") <= F.lit(n))
+    return ranked.select("month", "rank", "title", "n_ratings", "rise")

@@ -8,10 +8,12 @@ the same rows to a table built from them again changes nothing.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from ratings_engine.functions.columns import present
+from ratings_engine.functions.columns import canonical_isbn, present
+from ratings_engine.functions.text import normal_title
+from ratings_engine.sources.tables import rating_reason
 
 LISTING_FIELDS = [
     "title",
@@ -153,3 +155,27 @@ def merge_latest(current: DataFrame | None, new_rows: DataFrame) -> DataFrame:
     if current is None:
         return reduced
     return reduce_latest(current.select(*LATEST_COLUMNS).unionByName(reduced))
+
+
+def merged_isbn(isbn: Column) -> Column:
+    """The canonical form of an ISBN, or the text itself when it is not a valid ISBN in any spelling."""
+    return F.coalesce(canonical_isbn(isbn), isbn)
+
+
+def merged_book_ratings(ratings: DataFrame, books: DataFrame) -> DataFrame:
+    """``(norm_title, user_id, rating, rated_at, n_rows)``: one current explicit rating per reader and book.
+
+    Two keys are merged at once: spellings of an ISBN become one edition, and spellings of a
+    title one book with all its editions.  The newest rating counts, by ``rated_at``, then
+    arrival, then value; ``n_rows`` is the number of distinct rating rows behind it.
+    Ratings are merged per edition before they meet the catalogue, so a much-rated edition
+    is joined as one row per reader.
+    """
+    titled = books.where("title is not null").select("isbn", "title").distinct()
+    names = titled.select("title").distinct().withColumn("norm_title", normal_title(F.col("title")))
+    listed = titled.join(names, "title").select(merged_isbn(F.col("isbn")).alias("book"), "norm_title").distinct()
+    newest = F.struct("rated_at", "ingested_at", "rating")
+    valid = ratings.where(rating_reason(F.col("rating")).isNull() & (F.col("rating") > 0)).distinct()
+    per_edition = valid.groupBy("user_id", merged_isbn(F.col("isbn")).alias("book")).agg(F.max(newest).alias("newest"), F.count(F.lit(1)).alias("n"))
+    merged = per_edition.join(listed, "book").groupBy("norm_title", "user_id").agg(F.max("newest").alias("newest"), F.sum("n").alias("n_rows"))
+    return merged.select("norm_title", "user_id", F.col("newest.rating").cast("int").alias("rating"), "newest.rated_at", "n_rows")

@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 
 from ratings_engine.operators import (
     approx,
+    approx_neighbours,
     clusters,
     factors,
     cohorts,
@@ -23,9 +24,11 @@ from ratings_engine.operators import (
     merges,
     prepare,
     quality,
+    readers,
     recommend,
     refresh,
     similarity,
+    suggest,
 )
 from ratings_engine.sources import feed, sinks, store, tables
 
@@ -122,6 +125,12 @@ def latest_ratings(spark: SparkSession, data_dir: str) -> DataFrame:
     return spark.read.parquet(store.write_snapshot(merges.merge_latest(current, fresh), f"{folder}/rows", name))
 
 
+def merged_book_ratings(spark: SparkSession, data_dir: str) -> DataFrame:
+    """One current explicit rating per reader and book, over all spellings and editions; stored as a table."""
+    ratings, books = _inputs(spark, data_dir, "ratings", "books")
+    return _stored(spark, merges.merged_book_ratings(ratings, books), _table_dir(spark, data_dir, "merged_book_ratings"))
+
+
 # ---------------------------------------------------------------- profiling and quality
 
 
@@ -301,6 +310,13 @@ def title_rating_mix(spark: SparkSession, data_dir: str) -> DataFrame:
     return leaderboards.title_rating_mix(ratings, books)
 
 
+def rising_titles_by_month(spark: SparkSession, data_dir: str, n: int = 10) -> DataFrame:
+    """The titles of each month whose number of ratings grew most over the month before."""
+    ratings, books = _inputs(spark, data_dir, "ratings", "books")
+    monthly = _stored(spark, leaderboards.monthly_title_counts(ratings, books), _table_dir(spark, data_dir, "monthly_title_counts"))
+    return leaderboards.rising_titles(monthly, n)
+
+
 def single_title_stats(spark: SparkSession, data_dir: str, title: str = DEFAULT_TITLE) -> DataFrame:
     """Count and mean rating of one exact title."""
     ratings, users, books = _inputs(spark, data_dir, "ratings", "users", "books")
@@ -492,6 +508,32 @@ def recommendation_records(spark: SparkSession, data_dir: str, min_ratings: int
     return sinks.read_records(spark, path, records.schema)
 
 
+def reader_recommendations(
+    spark: SparkSession, data_dir: str, n: int = 5, min_ratings: int = MIN_RATINGS, k: int = K
+) -> DataFrame:
+    """Titles that each reader doesn't know yet, nearest to those they rated; stored as a table."""
+    p = Popular(spark, data_dir, min_ratings, materialize=True)
+    known = readers.known_titles(p.ratings, p.books, p.popular)
+    found = readers.reader_recommendations(p.vectors, neighbour_table(spark, data_dir, min_ratings, k), known, n)
+    return _stored(spark, found, _table_dir(spark, data_dir, f"reader_recommendations_m{min_ratings}_k{k}_n{n}"))
+
+
+def recommendation_uptake(spark: SparkSession, data_dir: str, min_ratings: int = MIN_RATINGS, k: int = K) -> DataFrame:
+    """How many of the titles shown to readers they knew before, and how many they rated later."""
+    answers, requests, _ = _answers(spark, data_dir, min_ratings, k)
+    ratings, books = _inputs(spark, data_dir, "ratings", "books")
+    return readers.recommendation_uptake(requests, answers, ratings, books)
+
+
+def title_suggestions(
+    spark: SparkSession, data_dir: str, max_edits: int = suggest.MAX_EDITS, min_ratings: int = MIN_RATINGS
+) -> DataFrame:
+    """For requested texts that match no popular title, the one that was most likely meant."""
+    p = Popular(spark, data_dir, min_ratings)
+    (requests,) = _inputs(spark, data_dir, "lookup_requests")
+    return suggest.title_suggestions(requests, p.popular, max_edits)
+
+
 def attribute_recommendations(spark: SparkSession, data_dir: str, k: int = K, feature: str = "isbn") -> DataFrame:
     """Listings of the titles nearest to each requested title by publication-year vectors.
 
@@ -646,6 +688,11 @@ def title_similarity_clusters(spark: SparkSession, data_dir: str, min_ratings: i
     return clusters.components(popular.select("title"), edges, work_dir=_table_dir(spark, data_dir, "work_cluster_edges"))
 
 
+def approx_title_neighbours(spark: SparkSession, data_dir: str, min_ratings: int = MIN_RATINGS, k: int = K) -> DataFrame:
+    """Likely nearest titles of every popular title, with exact distances, for less work than the full search."""
+    return approx_neighbours.approx_nearest(Popular(spark, data_dir, min_ratings, materialize=True).vectors, k)
+
+
 def approx_distinct_raters(spark: SparkSession, data_dir: str) -> DataFrame:
     """Estimated distinct readers per title from a HyperLogLog sketch per title."""
     ratings, books = _inputs(spark, data_dir, "ratings", "books")
