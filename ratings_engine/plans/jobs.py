@@ -29,6 +29,7 @@ from ratings_engine.operators import (
     refresh,
     similarity,
     suggest,
+    title_sets,
 )
 from ratings_engine.sources import feed, sinks, store, tables
 
@@ -534,6 +535,14 @@ def title_suggestions(
     return suggest.title_suggestions(requests, p.popular, max_edits)
 
 
+def also_rated_titles(spark: SparkSession, data_dir: str, min_readers: int = title_sets.MIN_READERS) -> DataFrame:
+    """Which titles readers of one or more given titles also rated, over all sets that many readers share."""
+    ratings, books = _inputs(spark, data_dir, "ratings", "books")
+    rated = prepare.titled_explicit_ratings(ratings, books).select("user_id", "title").distinct()
+    rated = _stored(spark, rated, _table_dir(spark, data_dir, "rated_titles"))
+    return title_sets.also_rated_titles(rated, _table_dir(spark, data_dir, f"title_sets_r{min_readers}"), min_readers)
+
+
 def attribute_recommendations(spark: SparkSession, data_dir: str, k: int = K, feature: str = "isbn") -> DataFrame:
     """Listings of the titles nearest to each requested title by publication-year vectors.
 

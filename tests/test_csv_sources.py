@@ -6,7 +6,7 @@ import tempfile
 
 from pyspark.sql import types as T
 
-from ratings_engine.sources.sinks import read_csv_inferred, read_csv_typed
+from ratings_engine.sources.sinks import read_csv_inferred, read_csv_typed, write_csv_export
 
 # A made-up export in the catalogue's CSV layout, with columns reordered and one extra.
 CSV = '''Book-Title,ISBN,Extra,Year-Of-Publication,Book-Author
@@ -44,3 +44,11 @@ def test_inferred_read_turns_digit_isbns_into_numbers(spark):
     assert df.count() == 3
     assert dict(df.dtypes)["ISBN"] == "string"  # one ISBN ends in X, so the column stays text
     assert dict(df.dtypes)["Book-Title"] == "string"
+
+
+def test_text_survives_a_round_trip(spark, tmp_path):
+    texts = [None, "", " ", " outer ", "a,b", 'say "hi"', '"', '""', "two\nlines", "dos\r\nlines", "old\rmac", "\n", "back\\slash", "\\", '\\"', "NULL", "N/A", "null", "007", "é😀", "#x", "\t", "'"]
+    rows = [(i, a, b) for i, (a, b) in enumerate((a, b) for a in texts for b in texts)]
+    write_csv_export(spark.createDataFrame(rows, "`No` long, `First Text` string, last string"), f"{tmp_path}/t.csv")
+    found = read_csv_typed(spark, f"{tmp_path}/t.csv", {"last": "b", "First Text": "a", "No": "i"}, {"i": T.LongType()})
+    assert sorted((r.i, r.a, r.b) for r in found.collect()) == rows
