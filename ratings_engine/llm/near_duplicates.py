@@ -12,9 +12,11 @@ linked when their sets have a Jaccard similarity of at least 75 percent.
    becomes a star around the member that shares keys with most other documents,
    which is the text that the others were edited from, if there is one.
 4. Candidate links are confirmed on the full shingle sets, and connected
-   components make the groups.  Buckets that still hold several groups then
-   get a second star, around another member, whose links between different
-   groups are confirmed too.
+   components make the groups.
+5. A bucket that still holds several groups may hide links between them, such as
+   two similar letters on a form that all its letters share.  There, the
+   signatures of members of different groups are compared, and those that
+   could belong to similar sets are confirmed too.
 """
 
 from __future__ import annotations
@@ -35,6 +37,8 @@ SHINGLE = 5
 PERCENT = 75
 BINS = 128
 ROWS = 4
+#: Most members of a bucket whose signatures are compared in one task.
+BLOCK = 1024
 EMPTY = np.uint64(0xFFFFFFFFFFFFFFFF)
 
 
@@ -90,8 +94,10 @@ def _sketches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             sizes = np.diff(bounds)
             some = np.flatnonzero(sizes)
             keys = np.zeros((len(sizes), BINS // ROWS), np.int64)
+            short = np.zeros((len(sizes), BINS), np.uint16)
             if len(some):
-                keys[some] = band_keys(signatures(shingles, np.concatenate([bounds[some], bounds[-1:]])))
+                bins = signatures(shingles, np.concatenate([bounds[some], bounds[-1:]]))
+                keys[some], short[some] = band_keys(bins), bins & np.uint64(0xFFFF)
             total = np.concatenate([np.zeros(1, np.uint64), np.cumsum(shingles, dtype=np.uint64)])
             mixed = np.concatenate([np.zeros(1, np.uint64), np.cumsum(mix(shingles + np.uint64(1)), dtype=np.uint64)])
             ends = np.arange(0, keys.size + 1, BINS // ROWS, dtype=np.int32)
@@ -102,8 +108,9 @@ def _sketches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
                     pa.array((total[bounds[1:]] - total[bounds[:-1]]).view(np.int64)),
                     pa.array((mixed[bounds[1:]] - mixed[bounds[:-1]]).view(np.int64)),
                     pa.ListArray.from_arrays(pa.array(ends), pa.array(keys.ravel())),
+                    pa.array([row.tobytes() for row in short], pa.binary()),
                 ],
-                names=["id", "n_shingles", "set_a", "set_b", "keys"],
+                names=["id", "n_shingles", "set_a", "set_b", "keys", "bins"],
             )
 
 
@@ -127,14 +134,52 @@ def confirm(pairs: DataFrame, texts: DataFrame) -> DataFrame:
     return rows.select("u", "v", "text_u", "text_v").mapInArrow(_confirmed, pairs.select("u", "v").schema)
 
 
-def _star(members: DataFrame, rank: Column, across: str = "id") -> DataFrame:
-    """Link the members of a bucket to its member of highest ``rank``, where they differ in ``across``."""
-    best = F.max(F.struct(rank.alias("rank"), F.col("id").alias("centre"), F.col(across).alias("side")))
-    centres = members.groupBy("key").agg(best.alias("best")).select("key", "best.centre", "best.side")
-    edges = members.join(centres, "key").where(F.col(across) != F.col("side"))
+def _star(members: DataFrame, rank: Column) -> DataFrame:
+    """Link the members of a bucket to its member of highest ``rank``."""
+    best = F.max(F.struct(rank.alias("rank"), F.col("id").alias("centre")))
+    centres = members.groupBy("key").agg(best.alias("best")).select("key", "best.centre")
+    edges = members.join(centres, "key").where("id != centre")
     return edges.select(F.least("id", "centre").alias("u"), F.greatest("id", "centre").alias("v")).distinct()
 
 
+def _possible(key: tuple, members: pa.Table) -> pa.Table:
+    """Pairs of one bucket, from different groups, whose signatures allow for similar sets."""
+    band, low, high = (k.as_py() for k in key[1:])
+    node, cluster, block, size = (members.column(c).to_numpy() for c in ("id", "cluster", "block", "n_shingles"))
+    bins = np.frombuffer(b"".join(members.column("bins").to_pylist()), np.uint16).reshape(len(node), BINS)
+    # Every pair of different groups has a member outside the largest one, so those are enough to start from.
+    names, own, counts = np.unique(cluster, return_inverse=True, return_counts=True)
+    order = np.argsort(own == counts.argmax(), kind="stable")
+    node, cluster, block, size, bins = (c[order] for c in (node, cluster, block, size, bins))
+    # Equal bins vary around the similarity; four standard deviations below it nothing is missed.
+    share = PERCENT / 100
+    least = share - 4 * np.sqrt(share * (1 - share) / np.minimum(size, BINS))
+    found = []
+    for i in range(len(node) - counts.max()):
+        rest = np.flatnonzero((cluster[i + 1 :] != cluster[i]) & ((low == high) | (block[i + 1 :] != block[i]))) + i + 1
+        same = bins[rest] == bins[i]
+        # A pair that shares several buckets is taken from the first.
+        first = same.reshape(-1, BINS // ROWS, ROWS).all(axis=2).argmax(axis=1) == band
+        near = rest[first & (same.mean(axis=1) >= np.minimum(least[rest], least[i]))]
+        found.append(np.sort(np.stack([np.full(len(near), node[i]), node[near]], axis=1), axis=1))
+    pairs = np.concatenate([np.zeros((0, 2), np.int64), *found])
+    return pa.table({"u": pairs[:, 0], "v": pairs[:, 1]})
+
+
+def between_groups(members: DataFrame, sketches: DataFrame) -> DataFrame:
+    """Candidate pairs ``(u, v)`` between different groups that share a bucket.
+
+    ``members`` holds ``(key, band, id, cluster)``.  Large buckets are cut into blocks,
+    and every two blocks meet in a task of their own.
+    """
+    mixed = members.groupBy("key", "band").agg(F.min("cluster").alias("low"), F.max("cluster").alias("high"), F.count(F.lit(1)).alias("size"))
+    mixed = mixed.where("low < high").select("key", "band", F.ceil(F.col("size") / F.lit(BLOCK)).cast("int").alias("blocks"))
+    blocked = members.join(mixed, ["key", "band"]).withColumn("block", F.pmod(F.xxhash64("id"), F.col("blocks")).cast("int"))
+    met = blocked.withColumn("with", F.explode(F.sequence(F.lit(0), F.col("blocks") - 1)))
+    met = met.select("key", "band", F.least("block", "with").alias("low"), F.greatest("block", "with").alias("high"), "block", "id", "cluster")
+    return met.join(sketches, "id").groupBy("key", "band", "low", "high").applyInArrow(_possible, "u long, v long")
+
+
 def near_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
     """``(id, n_shingles, component_id, kept)`` for every row of ``docs``.
 
@@ -145,14 +190,14 @@ def near_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "te
     Ids must be integers; other columns are ignored.
     """
     texts = docs.select(F.col(id_col).cast("long").alias("id"), F.col(text_col).alias("text"))
-    sketches = stored(texts.mapInArrow(_sketches, "id long, n_shingles long, set_a long, set_b long, keys array<long>"), "sketches")
+    sketches = stored(texts.mapInArrow(_sketches, "id long, n_shingles long, set_a long, set_b long, keys array<long>, bins binary"), "sketches")
     sets = ["n_shingles", "set_a", "set_b"]
     known = sketches.where("id is not null and n_shingles > 0")
     nodes = known.groupBy(*sets).agg(F.min("id").alias("node"))
     copies = known.select("id", *sets).join(nodes, sets).where(F.col("id") != F.col("node")).select(F.col("node").alias("u"), F.col("id").alias("v"))
 
     first = known.join(nodes.withColumnRenamed("node", "id"), [*sets, "id"], "left_semi")
-    rows = first.select("id", F.explode("keys").alias("key")).distinct()
+    rows = first.select("id", F.posexplode("keys").alias("band", "key")).distinct()
     shared = rows.groupBy("key").agg(F.count(F.lit(1)).alias("size")).where("size > 1")
     members = stored(rows.join(shared, "key"), "bucket_members")
     weight = members.groupBy("id").agg(F.sum("size").alias("weight"))
@@ -160,10 +205,9 @@ def near_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "te
     links = near.unionByName(copies)
     groups = _groups(links)
 
-    split = members.join(groups, "id", "left").withColumn("cluster", F.coalesce("cluster", "id"))
-    mixed = split.groupBy("key").agg(F.min("cluster").alias("low"), F.max("cluster").alias("high")).where("low < high")
-    second = _star(split.join(mixed.select("key"), "key"), F.xxhash64("key", "id"), across="cluster")
-    more = stored(confirm(second, texts), "confirmed_links")
+    split = members.join(groups, "id", "left").select("key", "band", "id", F.coalesce("cluster", "id").alias("cluster"))
+    signed = first.select("id", "n_shingles", "bins").dropDuplicates(["id"])
+    more = stored(confirm(stored(between_groups(split, signed), "possible_links"), texts), "confirmed_links")
     groups = _groups(links.unionByName(more))
 
     found = sketches.select("id", "n_shingles").join(groups, "id", "left")

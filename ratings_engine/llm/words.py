@@ -1,6 +1,6 @@
 """Hashes of words and word sequences, computed over whole Arrow columns with numpy.
 
-A *symbol table* maps each byte to the byte that counts for it, with 0 for
+A *symbol table* maps each byte to the byte that counts for it, with ``BREAK`` for
 bytes that separate words: one table keeps words as written, others fold
 letter case or drop punctuation.  A word's hash depends on its symbols only, so
 equal words have equal hashes in every document, task and run.
@@ -13,6 +13,8 @@ from collections.abc import Iterator
 import numpy as np
 import pyarrow as pa
 
+#: Marks separators: no UTF-8 text holds this byte.
+BREAK = 255
 BLANKS = (32, 9, 10, 11, 12, 13)
 BASE = np.uint64(0x9E3779B97F4A7C15)
 BASE_INVERSE = np.uint64(pow(0x9E3779B97F4A7C15, -1, 1 << 64))
@@ -22,7 +24,7 @@ def _symbols(separators, fold_case: bool) -> np.ndarray:
     table = np.arange(256, dtype=np.uint8)
     if fold_case:
         table[65:91] += 32
-    table[list(separators)] = 0
+    table[list(separators)] = BREAK
     return table
 
 
@@ -79,7 +81,7 @@ def word_hashes(texts: pa.Array, symbols: np.ndarray, n_bytes: int | None = None
     """
     data, offsets = text_bytes(texts)
     symbol = symbols[data]
-    inside = symbol != 0
+    inside = symbol != BREAK
     begins = inside.copy()
     begins[1:] &= ~inside[:-1]
     firsts = offsets[:-1][offsets[:-1] < len(data)]

@@ -6,6 +6,7 @@ import hashlib
 import random
 import re
 
+import pytest
 from pyspark.sql import functions as F
 
 from ratings_engine.llm import decontamination, near_duplicates, repeated_passages
@@ -128,3 +129,34 @@ def test_digest_of_the_kept_words(spark, docs, tmp_path):
     docs.write.parquet(f"{tmp_path}/documents.parquet")
     rows = {r.doc_id: r for r in repeated_passages.documents_without_repeats(spark, str(tmp_path)).where(F.col("doc_id") > 8).collect()}
     assert rows[10].kept_sha256 == hashlib.sha256(b"One two three").hexdigest()
+
+
+@pytest.mark.parametrize("own", [53, 66, 85])
+def test_similar_letters_on_one_form_are_linked(spark, own):
+    # 150 pairs of letters share a form of 304 words: all others are 74, 69 or 64 percent alike, each pair 77 percent or more.
+    form, rows = prose(51, 304), []
+    common = next(c for c in range(own) if 100 * (300 + c) >= 76.5 * (300 + 2 * own - c))
+    for pair in range(150):
+        shared = [f"p{pair}x{k}" for k in range(common)]
+        rows += [(2 * pair + i, " ".join(form + shared + [f"p{pair}y{i}x{k}" for k in range(own - common)])) for i in range(2)]
+    found = near_duplicates.near_duplicates(spark.createDataFrame(rows, "doc_id long, text string")).collect()
+    assert {r.doc_id: r.component_id for r in found} == {i: i - i % 2 for i, _ in rows}
+
+
+def test_control_characters_belong_to_words(spark):
+    draw = random.Random(9)
+    signs = [chr(c) for c in range(33)] + ["\x7f", "\x85", "\xa0"]
+    passage = [f"w{k}{draw.choice(signs)}v" for k in range(60)]
+    held = {i: "".join(w + draw.choice(signs) for w in prose(60 + i, 30) + passage + prose(70 + i, 30)) for i in range(6)}
+    rows = spark.createDataFrame(list(held.items()), "doc_id long, text string")
+    expected = components(held)
+    for row in near_duplicates.near_duplicates(rows).collect():
+        assert (row.n_shingles, row.component_id) == expected[row.doc_id]
+    words = {i: re.findall(r"[^\x20\x09-\x0D]+", t) for i, t in held.items()}
+    first: dict[tuple, int] = {}
+    for row in sorted(repeated_passages.remove_repeated_passages(rows).collect(), key=lambda r: r.doc_id):
+        own, gone = words[row.doc_id], set()
+        for k in range(len(own) - 49):
+            if first.setdefault(tuple(own[k : k + 50]), row.doc_id) < row.doc_id:
+                gone.update(range(k, k + 50))
+        assert (row.n_words, row.text) == (len(own), " ".join(w for k, w in enumerate(own) if k not in gone))
