@@ -16,7 +16,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ratings_engine.llm.arrays import let
-from ratings_engine.llm.stored import stored
+from ratings_engine.llm.stored import free_name, stored
 
 #: Kind, pattern, and the least length of the given group.
 FORMS = [
@@ -46,23 +46,42 @@ def upper_tail(z: Column) -> Column:
     return 1 / (1 + F.exp(F.least(1.5976 * z + 0.070566 * z * z * z, F.lit(700.0))))
 
 
-def places(text: Column, pattern: str, group: int = 0) -> Column:
-    """Every leftmost match of a pattern: text of a group, start and end in code points."""
+def running_sums(values: Column) -> Column:
+    """Sum of each value of an array and all before it.
+
+    An array can only grow by being copied, so long ones are summed in parts of 256
+    values, each of which then starts from the sum of the parts before.
+    """
+
+    def sums(part: Column) -> Column:
+        start = F.struct(F.lit(0).alias("sum"), F.array().cast("array<int>").alias("out"))
+
+        def add(state: Column, value: Column) -> Column:
+            total = state["sum"] + value
+            return F.struct(total.alias("sum"), F.array_append(state["out"], total).alias("out"))
 
-    def walk(gaps: Column, found: Column, groups: Column) -> Column:
-        start = F.struct(F.lit(0).alias("at"), F.array().cast("array<struct<part: string, start: int, end: int>>").alias("out"))
+        return F.aggregate(part, start, add, lambda state: state["out"])
 
-        def step(state: Column, i: Column) -> Column:
-            begin = state["at"] + F.length(F.get(gaps, i))
-            end = begin + F.length(F.get(found, i))
-            span = F.struct(F.get(groups, i).alias("part"), begin.alias("start"), end.alias("end"))
-            return F.struct(end.alias("at"), F.concat(state["out"], F.array(span)).alias("out"))
+    parts = F.transform(F.sequence(F.lit(1), F.greatest(F.size(values), F.lit(1)), F.lit(256)), lambda i: sums(F.slice(values, i, 256)))
+
+    def joined(own: Column) -> Column:
+        before = sums(F.transform(own, lambda part: F.coalesce(F.element_at(part, -1), F.lit(0))))
+        return let(before, lambda b: F.flatten(F.transform(own, lambda part, i: F.transform(part, lambda v: v + F.when(i > 0, F.get(b, i - 1)).otherwise(0)))))
+
+    return let(parts, joined)
+
+
+def places(text: Column, pattern: str, group: int = 0) -> Column:
+    """Every leftmost match of a pattern: text of a group, start and end in code points."""
 
-        return F.aggregate(F.sequence(F.lit(0), F.size(found) - 1), start, step, lambda state: state["out"])
+    def spans(gaps: Column, found: Column, groups: Column) -> Column:
+        ends = running_sums(F.transform(found, lambda match, i: F.length(F.get(gaps, i)) + F.length(match)))
+        located = F.zip_with(found, ends, lambda match, end: F.struct((end - F.length(match)).alias("start"), end.alias("end")))
+        return F.zip_with(groups, located, lambda part, at: F.struct(part.alias("part"), at["start"].alias("start"), at["end"].alias("end")))
 
     whole, parts = F.regexp_extract_all(text, F.lit(pattern), F.lit(0)), F.regexp_extract_all(text, F.lit(pattern), F.lit(group))
-    spans = let(F.split(text, pattern), lambda gaps: let(whole, lambda found: let(parts, lambda groups: walk(gaps, found, groups))))
-    return F.when(text.rlike(pattern), spans).otherwise(F.array().cast("array<struct<part: string, start: int, end: int>>"))
+    every = let(F.split(text, pattern), lambda gaps: let(whole, lambda found: let(parts, lambda groups: spans(gaps, found, groups))))
+    return F.when(text.rlike(pattern), every).otherwise(F.array().cast("array<struct<part: string, start: int, end: int>>"))
 
 
 def span(kind: str, match: Column) -> Column:
@@ -143,6 +162,10 @@ def find_secrets(docs: DataFrame, text_col: str = "text") -> DataFrame:
     rows = docs.select(text_key(F.col(text_col)).alias("text_key"), F.col(text_col).alias("text")).where("text_key is not null")
     rows = rows.select("text_key", known_forms(F.col("text")).alias("base"), places(F.col("text"), CANDIDATE).alias("long"))
     rows = stored(rows.groupBy("text_key").agg(F.first("base").alias("base"), F.first("long").alias("long")), "secret_spans")
+    # Most long strings that are no news are whole known forms: drop those before comparing spans one by one.
+    place = lambda m: F.concat_ws(":", m["start"], m["end"])
+    unknown = F.array_except(F.transform("long", place), F.transform("base", place))
+    rows = rows.withColumn("long", let(unknown, lambda u: F.when(F.size(u) > 0, F.filter("long", lambda m: F.array_contains(u, place(m)))).otherwise(F.slice("long", 1, 0))))
     apart = F.filter("long", lambda m: ~F.exists("base", lambda s: (s["start"] < m["end"]) & (m["start"] < s["end"])))
     strings = rows.select("text_key", F.explode(apart).alias("m")).select("text_key", "m.*")
     tested = stored(_tested(strings), "random_strings")
@@ -155,9 +178,9 @@ def find_secrets(docs: DataFrame, text_col: str = "text") -> DataFrame:
 
 def redact(docs: DataFrame, text_col: str = "text") -> DataFrame:
     """``docs`` with every secret in the text replaced by ``[removed]``; all else stays as it is."""
-    key = "_text_key"
+    key, spans = free_name(docs, "text_key"), free_name(docs, "spans")
     keyed = docs.withColumn(key, text_key(F.col(text_col)))
-    found = find_secrets(docs, text_col).select(F.col("text_key").alias(key), F.col("spans").alias("_spans"))
+    found = find_secrets(docs, text_col).select(F.col("text_key").alias(key), F.col("spans").alias(spans))
 
     def cut(state: Column, s: Column) -> Column:
         before = F.substring(F.col(text_col), state["end"] + 1, F.greatest(s["start"] - state["end"], F.lit(0)))
@@ -165,7 +188,7 @@ def redact(docs: DataFrame, text_col: str = "text") -> DataFrame:
         return F.struct(F.greatest(state["end"], s["end"]).alias("end"), F.concat(state["out"], fresh).alias("out"))
 
     rest = lambda state: F.concat(state["out"], F.substring(F.col(text_col), state["end"] + 1, F.length(text_col)))
-    clean = F.aggregate("_spans", F.struct(F.lit(0).alias("end"), F.lit("").alias("out")), cut, rest)
+    clean = F.aggregate(spans, F.struct(F.lit(0).alias("end"), F.lit("").alias("out")), cut, rest)
     changed = keyed.where(F.col(key).isNotNull()).join(found, key, "left")
     changed = changed.withColumn(text_col, F.coalesce(clean, F.col(text_col))).select(*docs.columns)
     return keyed.where(F.col(key).isNull()).select(*docs.columns).unionByName(changed)
@@ -178,7 +201,11 @@ def _joined(spans: Column) -> Column:
 def document_secrets(spark: SparkSession, data_dir: str) -> DataFrame:
     """How many secrets of each known form every document holds, and where all secrets stand."""
     docs = spark.read.parquet(f"{data_dir}/documents.parquet")
-    rows = docs.select("doc_id", text_key(F.col("text")).alias("text_key")).join(find_secrets(docs), "text_key", "left")
+    keyed = docs.select("doc_id", text_key(F.col("text")).alias("text_key"))
+    found = find_secrets(docs)
+    # Texts without anything suspicious have no key; joined, they would all meet in one task.
+    clean = keyed.where("text_key is null").withColumns({c: F.lit(None).cast(found.schema[c].dataType) for c in ("base", "spans")})
+    rows = keyed.where("text_key is not null").join(found, "text_key", "left").unionByName(clean)
 
     def count(kind: str) -> Column:
         return F.coalesce(F.size(F.filter("base", lambda s: s["kind"] == kind)), F.lit(0)).cast("long").alias(f"n_{kind}")

@@ -11,3 +11,11 @@ def stored(df: DataFrame, name: str) -> DataFrame:
     """Write ``df`` as Parquet and read it back: computed once, and safe when executors are lost."""
     spark = df.sparkSession
     return store.store_and_reload(spark, df, f"{store.work_root(spark)}/llm/{name}")
+
+
+def free_name(df: DataFrame, name: str) -> str:
+    """``name``, lengthened until ``df`` has no such column."""
+    taken = {c.lower() for c in df.columns}
+    while name.lower() in taken:
+        name += "_"
+    return name

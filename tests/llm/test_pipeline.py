@@ -37,3 +37,18 @@ def test_rows_without_an_id_and_repeated_rows_are_removed(spark, tmp_path):
     assert sorted((r.doc_id or 0, r.text) for r in single.collect()) == [(0, item), (3, other + " end"), (7, "alone")]
     clean = corpus_pipeline.without_benchmark(spark, frame, str(tmp_path))
     assert clean.count() == 6 and clean.where(F.col("text") == item).count() == 0
+
+
+def test_other_columns_keep_their_names_and_values(spark, tmp_path):
+    schema = "doc_id long, text string, lang string, source string, score string, lang_pred string, shard string, row int, text_key int, spans int"
+    rows = [(i, f"word{i} " * 30, None if i else "en", "a", f"s{i}", f"l{i}", f"h{i}", i, i, i) for i in range(6)]
+    docs = spark.createDataFrame(rows, schema)
+    spark.createDataFrame([(1, "x y z")], "item_id long, text string").write.parquet(f"{tmp_path}/benchmark.parquet")
+    for name, stage in corpus_pipeline.STAGES[:-1]:
+        found = stage(spark, docs, str(tmp_path))
+        assert found.schema == docs.schema, name
+        assert sorted(tuple(r)[4:] for r in found.collect()) == [r[4:] for r in rows]
+        assert stage(spark, docs.limit(0), str(tmp_path)).collect() == []
+    mixed = corpus_pipeline.mixed(spark, docs, str(tmp_path))
+    assert sorted(mixed.columns) == sorted(docs.columns) and {r.score for r in mixed.collect()} <= {r[4] for r in rows}
+    assert corpus_pipeline.mixed(spark, docs.limit(0), str(tmp_path)).collect() == []
