@@ -15,8 +15,9 @@ linked when their sets have a Jaccard similarity of at least 75 percent.
    components make the groups.
 5. A bucket that still holds several groups may hide links between them, such as
    two similar letters on a form that all its letters share.  There, the
-   signatures of members of different groups are compared, and those that
-   could belong to similar sets are confirmed too.
+   signatures of members of different groups are compared.  Texts with a possible
+   partner meet once more in one task, which compares their full sets and returns
+   only as many links as join the groups.
 """
 
 from __future__ import annotations
@@ -37,8 +38,9 @@ SHINGLE = 5
 PERCENT = 75
 BINS = 128
 ROWS = 4
-#: Most members of a bucket whose signatures are compared in one task.
-BLOCK = 1024
+#: Most members of a bucket, and most of their shingles, that are compared with as many others in one task.
+BLOCK, BLOCK_SHINGLES = 1024, 1 << 20
+TASK = ["key", "band", "low", "high"]
 EMPTY = np.uint64(0xFFFFFFFFFFFFFFFF)
 
 
@@ -142,42 +144,74 @@ def _star(members: DataFrame, rank: Column) -> DataFrame:
     return edges.select(F.least("id", "centre").alias("u"), F.greatest("id", "centre").alias("v")).distinct()
 
 
-def _possible(key: tuple, members: pa.Table) -> pa.Table:
-    """Pairs of one bucket, from different groups, whose signatures allow for similar sets."""
+def _possible_partners(key: tuple, members: pa.Table) -> Iterator[tuple[int, np.ndarray, np.ndarray]]:
+    """For members of a bucket one by one, the later ones of other groups whose signatures allow for a similar set.
+
+    Yields a row number, those of its partners, and the group of every row, which the
+    caller may change when groups join.
+    """
     band, low, high = (k.as_py() for k in key[1:])
-    node, cluster, block, size = (members.column(c).to_numpy() for c in ("id", "cluster", "block", "n_shingles"))
-    bins = np.frombuffer(b"".join(members.column("bins").to_pylist()), np.uint16).reshape(len(node), BINS)
-    # Every pair of different groups has a member outside the largest one, so those are enough to start from.
-    names, own, counts = np.unique(cluster, return_inverse=True, return_counts=True)
-    order = np.argsort(own == counts.argmax(), kind="stable")
-    node, cluster, block, size, bins = (c[order] for c in (node, cluster, block, size, bins))
+    cluster, block, size = (members.column(c).to_numpy().copy() for c in ("cluster", "block", "n_shingles"))
+    bins = np.frombuffer(b"".join(members.column("bins").to_pylist()), np.uint16).reshape(len(cluster), BINS)
     # Equal bins vary around the similarity; four standard deviations below it nothing is missed.
     share = PERCENT / 100
     least = share - 4 * np.sqrt(share * (1 - share) / np.minimum(size, BINS))
-    found = []
-    for i in range(len(node) - counts.max()):
-        rest = np.flatnonzero((cluster[i + 1 :] != cluster[i]) & ((low == high) | (block[i + 1 :] != block[i]))) + i + 1
+    # Every pair of different groups has a member outside the largest one, so those are enough to start from.
+    _, own, counts = np.unique(cluster, return_inverse=True, return_counts=True)
+    largest = own == counts.argmax()
+    for i in np.flatnonzero(~largest):
+        rest = (cluster != cluster[i]) & ((low == high) | (block != block[i]))
+        rest[:i] &= largest[:i]
+        rest = np.flatnonzero(rest)
         same = bins[rest] == bins[i]
         # A pair that shares several buckets is taken from the first.
         first = same.reshape(-1, BINS // ROWS, ROWS).all(axis=2).argmax(axis=1) == band
-        near = rest[first & (same.mean(axis=1) >= np.minimum(least[rest], least[i]))]
-        found.append(np.sort(np.stack([np.full(len(near), node[i]), node[near]], axis=1), axis=1))
-    pairs = np.concatenate([np.zeros((0, 2), np.int64), *found])
-    return pa.table({"u": pairs[:, 0], "v": pairs[:, 1]})
+        yield i, rest[first & (same.mean(axis=1) >= np.minimum(least[rest], least[i]))], cluster
+
+
+def _with_partners(key: tuple, members: pa.Table) -> pa.Table:
+    """The members that have a possible partner."""
+    some = np.zeros(len(members), bool)
+    for i, near, _ in _possible_partners(key, members):
+        some[near] = True
+        some[i] |= len(near) > 0
+    return members.filter(pa.array(some))
+
+
+def _joining_links(key: tuple, members: pa.Table) -> pa.Table:
+    """Links between similar sets of different groups, until no two groups of the members are left to join."""
+    shingles, bounds = shingle_sets(members.column("text").combine_chunks())
+    sizes, node = np.diff(bounds), members.column("id").to_numpy()
+    links = []
+    for i, near, cluster in _possible_partners(key, members):
+        own = shingles[bounds[i] : bounds[i + 1]]
+        for j in near:
+            if cluster[j] != cluster[i] and 100 * min(sizes[i], sizes[j]) >= PERCENT * max(sizes[i], sizes[j]):
+                other = shingles[bounds[j] : bounds[j + 1]]
+                at = np.minimum(np.searchsorted(own, other), len(own) - 1)
+                common = np.count_nonzero(own[at] == other)
+                if 100 * common >= PERCENT * (len(own) + len(other) - common):
+                    links.append(sorted((node[i], node[j])))
+                    cluster[cluster == cluster[j]] = cluster[i]
+    u, v = zip(*links) if links else ((), ())
+    return pa.table({"u": pa.array(u, pa.int64()), "v": pa.array(v, pa.int64())})
 
 
-def between_groups(members: DataFrame, sketches: DataFrame) -> DataFrame:
-    """Candidate pairs ``(u, v)`` between different groups that share a bucket.
+def links_between_groups(members: DataFrame, sketches: DataFrame, texts: DataFrame) -> DataFrame:
+    """Links ``(u, v)`` that join different groups with a bucket in common.
 
     ``members`` holds ``(key, band, id, cluster)``.  Large buckets are cut into blocks,
     and every two blocks meet in a task of their own.
     """
-    mixed = members.groupBy("key", "band").agg(F.min("cluster").alias("low"), F.max("cluster").alias("high"), F.count(F.lit(1)).alias("size"))
-    mixed = mixed.where("low < high").select("key", "band", F.ceil(F.col("size") / F.lit(BLOCK)).cast("int").alias("blocks"))
-    blocked = members.join(mixed, ["key", "band"]).withColumn("block", F.pmod(F.xxhash64("id"), F.col("blocks")).cast("int"))
+    groups = members.groupBy("key", "band").agg(F.min("cluster").alias("least"), F.max("cluster").alias("most"))
+    mixed = members.join(groups.where("least < most").select("key", "band"), ["key", "band"]).join(sketches, "id")
+    parts = F.greatest(F.count(F.lit(1)) / F.lit(BLOCK), F.sum("n_shingles") / F.lit(BLOCK_SHINGLES))
+    blocks = mixed.groupBy("key", "band").agg(F.ceil(parts).cast("int").alias("blocks"))
+    blocked = mixed.join(blocks, ["key", "band"]).withColumn("block", F.pmod(F.xxhash64("id"), F.col("blocks")).cast("int"))
     met = blocked.withColumn("with", F.explode(F.sequence(F.lit(0), F.col("blocks") - 1)))
-    met = met.select("key", "band", F.least("block", "with").alias("low"), F.greatest("block", "with").alias("high"), "block", "id", "cluster")
-    return met.join(sketches, "id").groupBy("key", "band", "low", "high").applyInArrow(_possible, "u long, v long")
+    met = met.select("key", "band", F.least("block", "with").alias("low"), F.greatest("block", "with").alias("high"), "block", "id", "cluster", "n_shingles", "bins")
+    possible = stored(met.groupBy(*TASK).applyInArrow(_with_partners, met.schema), "possible_partners")
+    return possible.join(texts, "id").groupBy(*TASK).applyInArrow(_joining_links, "u long, v long")
 
 
 def near_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
@@ -207,7 +241,7 @@ def near_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "te
 
     split = members.join(groups, "id", "left").select("key", "band", "id", F.coalesce("cluster", "id").alias("cluster"))
     signed = first.select("id", "n_shingles", "bins").dropDuplicates(["id"])
-    more = stored(confirm(stored(between_groups(split, signed), "possible_links"), texts), "confirmed_links")
+    more = stored(links_between_groups(split, signed, texts), "confirmed_links")
     groups = _groups(links.unionByName(more))
 
     found = sketches.select("id", "n_shingles").join(groups, "id", "left")
