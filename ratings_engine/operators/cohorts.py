@@ -14,9 +14,15 @@ def age_bands(users: DataFrame) -> DataFrame:
     return users.select("user_id", "age", age_band(F.col("age")).alias("age_band"), band_start(F.col("age")).alias("band_start"))
 
 
-def age_cohorts(users: DataFrame) -> DataFrame:
-    """Every reader with a cohort: 10-20, 21-30, 31-40, 41-50 (closed), else 51+."""
-    return users.select("user_id", "age", cohort(F.col("age")).alias("cohort"))
+def age_cohorts(users: DataFrame, unknown_label: str | None = None) -> DataFrame:
+    """Every reader with a cohort: 10-20, 21-30, 31-40, 41-50 (closed), else 51+.
+
+    With ``unknown_label``, readers whose age is NULL or NaN get that label instead.
+    """
+    label = cohort(F.col("age"))
+    if unknown_label is not None:
+        label = F.when(present(F.col("age")), label).otherwise(F.lit(unknown_label))
+    return users.select("user_id", "age", label.alias("cohort"))
 
 
 def reader_age_distribution(users: DataFrame) -> DataFrame:

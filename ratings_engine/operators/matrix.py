@@ -50,9 +50,9 @@ def popular_titles(counts: DataFrame, min_ratings: int = DEFAULT_MIN_RATINGS) ->
     return counts.where(F.col("n_ratings") >= F.lit(min_ratings))
 
 
-def attach_rating_counts(rows: DataFrame, counts: DataFrame) -> DataFrame:
-    """Each titled explicit rating row with its title's count."""
-    return rows.join(counts, "title", "inner").select("user_id", "isbn", "title", "rating", "n_ratings")
+def attach_rating_counts(rows: DataFrame, counts: DataFrame, how: str = "inner") -> DataFrame:
+    """Each titled explicit rating row with its title's count; ``how="left"`` keeps rows of titles without one."""
+    return rows.join(counts, "title", how).select("user_id", "isbn", "title", "rating", "n_ratings")
 
 
 def popular_ratings(ratings: DataFrame, books: DataFrame, min_ratings: int = DEFAULT_MIN_RATINGS) -> DataFrame:
@@ -74,6 +74,15 @@ def rating_matrix(ratings: DataFrame, books: DataFrame, min_ratings: int = DEFAU
     return matrix_from_cells(cells, popular_titles(counts_from_cells(cells), min_ratings))
 
 
+def wide_matrix(matrix: DataFrame, readers: list[int]) -> DataFrame:
+    """One row per title with a column for each of the given readers, 0 where they have not rated it.
+
+    The readers are named in advance, so their number, not that of all readers, bounds the columns.
+    """
+    columns = {r: F.coalesce(F.max(F.when(F.col("user_id") == F.lit(r), F.col("value"))), F.lit(0.0)).alias(str(r)) for r in readers}
+    return matrix.groupBy("title").agg(*columns.values()) if columns else matrix.select("title").distinct()
+
+
 def matrix_shape(matrix: DataFrame) -> DataFrame:
     """One row: popular titles, distinct readers and cells of the matrix."""
     return matrix.agg(

@@ -558,6 +558,21 @@ def attribute_recommendations(spark: SparkSession, data_dir: str, k: int = K, fe
     return recommend.attribute_recommendations(requests, books, neighbours)
 
 
+def author_recommendations(spark: SparkSession, data_dir: str, k: int = K, feature: str = "author") -> DataFrame:
+    """Listings of the titles nearest to each requested title by author, for titles that few readers have rated.
+
+    Listings without an author say nothing about nearness: they form no vectors, but are shown.
+    """
+    requests, books = _inputs(spark, data_dir, "lookup_requests", "books")
+    known = matrix.attribute_matrix(books.where(F.col(feature).isNotNull()), feature)
+    cells = _stored(spark, known, _table_dir(spark, data_dir, f"known_attribute_cells_{feature}", "books"))
+    titles = cells.select("title").distinct()
+    asked = requests.select("title").distinct().join(titles, "title", "left_semi")
+    neighbours = similarity.nearest(titles, similarity.item_vectors(cells, feature=feature), k, queries=asked, feature=feature)
+    neighbours = neighbours.withColumn("distance", F.round("distance", similarity.ROUND_PLACES))
+    return recommend.attribute_recommendations(requests, books, neighbours).distinct()
+
+
 def _keeper(spark: SparkSession, root: str):
     """Store each intermediate of one build or refresh under one snapshot name, return the stored rows."""
     name = store.new_snapshot_name()
