@@ -17,8 +17,10 @@ from ratings_engine.operators import (
     approx,
     approx_neighbours,
     clusters,
-    factors,
     cohorts,
+    completions,
+    factors,
+    fair_scores,
     leaderboards,
     matrix,
     merges,
@@ -318,6 +320,13 @@ def rising_titles_by_month(spark: SparkSession, data_dir: str, n: int = 10) -> D
     return leaderboards.rising_titles(monthly, n)
 
 
+def adjusted_title_scores(spark: SparkSession, data_dir: str, shrink: float = fair_scores.SHRINK) -> DataFrame:
+    """Every title's mean rating, corrected for generous and harsh readers and for few ratings."""
+    ratings, books = _inputs(spark, data_dir, "ratings", "books")
+    work_dir = _table_dir(spark, data_dir, "fair_scores")
+    return fair_scores.adjusted_title_scores(fair_scores.whole_ratings(ratings, books), work_dir, shrink)
+
+
 def single_title_stats(spark: SparkSession, data_dir: str, title: str = DEFAULT_TITLE) -> DataFrame:
     """Count and mean rating of one exact title."""
     ratings, users, books = _inputs(spark, data_dir, "ratings", "users", "books")
@@ -535,6 +544,14 @@ def title_suggestions(
     return suggest.title_suggestions(requests, p.popular, max_edits)
 
 
+def title_completions(spark: SparkSession, data_dir: str, n: int = 10, min_ratings: int = MIN_RATINGS) -> DataFrame:
+    """The popular titles that any text typed into the search box can grow into, stored for look-ups by that text."""
+    found = completions.title_completions(Popular(spark, data_dir, min_ratings).popular, n)
+    # In ranges of the typed text, a look-up reads the one file that can hold it.
+    ranges = found.repartitionByRange("typed").sortWithinPartitions("typed", "rank")
+    return store.store_and_reload(spark, ranges, _table_dir(spark, data_dir, f"completions_m{min_ratings}_n{n}"))
+
+
 def also_rated_titles(spark: SparkSession, data_dir: str, min_readers: int = title_sets.MIN_READERS) -> DataFrame:
     """Which titles readers of one or more given titles also rated, over all sets that many readers share."""
     ratings, books = _inputs(spark, data_dir, "ratings", "books")
