@@ -140,6 +140,18 @@ def read_latest(spark: SparkSession, table_dir: str, schema=None, before: str |
     return reader.parquet(path)
 
 
+def snapshot_folders(spark: SparkSession, table_dir: str) -> list[str]:
+    """Every snapshot folder of a table, those that stopped writes left behind included."""
+    fs, jpath = _fs(spark, table_dir)
+    return sorted(f"{table_dir}/{s.getPath().getName()}" for s in fs.listStatus(jpath) if s.isDirectory())
+
+
+def remove_snapshot(spark: SparkSession, path: str) -> None:
+    """Remove a snapshot folder.  Only for snapshots that the caller wrote itself in the same run."""
+    fs, jpath = _fs(spark, path)
+    fs.delete(jpath, True)
+
+
 def complete_snapshot_paths(spark: SparkSession, table_dir: str) -> list[str]:
     """Paths of every complete snapshot folder of a table, oldest first."""
     return [f"{table_dir}/{n}" for n in _complete_snapshots(spark, table_dir)]
