@@ -4,18 +4,18 @@ The model is *stupid backoff* (Brants et al., 2007): a word scores the share of
 followed the word before it; a pair seen only once counts as unseen, and the word then
 scores 0.4 times its share of all words.
 
-Most n-grams are rare, so a table of counts is about as large as the corpus and no task
-can hold it.  Documents are dealt into blocks.  Each block asks once for each of its
-distinct n-grams, and the requests are partitioned by the hash of the n-gram: there, the
-counts of all blocks are added up, which gives the count table, and sent back to the blocks
-that asked.  Each block adds up the scores of its documents.
+Documents are dealt into blocks, and each block lists its distinct n-grams with their counts,
+one row for each.  The rows are partitioned by n-gram, where the counts of all blocks are added
+up: counting and looking up take one shuffle, and the number of rows grows with the text.
+Totals above 1 go back to the blocks that hold the n-gram; all others are 1.  Each block then
+adds up the scores of its documents.
 """
 
 from __future__ import annotations
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from ratings_engine.llm.stored import stored
@@ -37,35 +37,28 @@ def ngrams(texts: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndar
     return hashes, pairs, at + 1, offsets
 
 
-def _requester(parts: int):
-    def requests(table: pa.Table) -> pa.Table:
-        words, pairs, _, _ = ngrams(table.column("text").combine_chunks())
-        grams, counts = np.unique(np.concatenate([words, pairs]), return_counts=True)
-        # Parts are ranges of hashes, so that the parts of a block, one after the other, are sorted.
-        edges = [0, *np.searchsorted(grams, np.array([(i << 64) // parts for i in range(1, parts)], np.uint64)).tolist(), len(grams)]
-        cut = lambda values: pa.array([values[a:b].tobytes() for a, b in zip(edges[:-1], edges[1:])], pa.binary())
-        block = pa.array(np.full(parts, table.column("block")[0].as_py(), np.int64))
-        return pa.table([pa.array(np.arange(parts)), block, cut(grams), cut(counts.astype(np.uint32))], names=["part", "block", "grams", "counts"])
+def block_counts(docs: pa.Table) -> pa.Table:
+    """``(block, gram, n)``: how often each word and each pair occurs in the documents of one block."""
+    words, pairs, _, _ = ngrams(docs.column("text").combine_chunks())
+    grams, counts = np.unique(np.concatenate([words, pairs]), return_counts=True)
+    block = np.full(len(grams), docs.column("block")[0].as_py(), np.int64)
+    return pa.table([pa.array(block), pa.array(grams.view(np.int64)), pa.array(counts)], names=["block", "gram", "n"])
 
-    return requests
 
+def corpus_counts(grams: pa.Table, wanted: np.ndarray) -> np.ndarray:
+    """The total of each wanted n-gram; those without a row occur once."""
+    known, totals = (grams.column(c).to_numpy() for c in ("gram", "total"))
+    order = np.argsort(known)
+    # One more entry, so that n-grams above all known ones have a place as well.
+    known, totals = np.append(known[order], np.iinfo(np.int64).max), np.append(totals[order], 1)
+    at = np.searchsorted(known, wanted.view(np.int64))
+    return np.where(known[at] == wanted.view(np.int64), totals[at], 1)
 
-def total_counts(table: pa.Table) -> pa.Table:
-    """The corpus-wide count of each n-gram of one part, for each block that asked."""
-    asked = [np.frombuffer(g.as_py(), np.uint64) for g in table.column("grams")]
-    counts = np.concatenate([np.frombuffer(c.as_py(), np.uint32) for c in table.column("counts")])
-    known, where = np.unique(np.concatenate(asked), return_inverse=True)
-    totals = np.bincount(where, counts, len(known)).astype(np.int64)[where]
-    answers = [x.tobytes() for x in np.split(totals, np.cumsum([len(a) for a in asked])[:-1])]
-    return pa.table([table.column("part"), table.column("block"), pa.array(answers, pa.binary())], names=["part", "block", "totals"])
 
-
-def score_block(docs: pa.Table, answers: pa.Table) -> pa.Table:
+def score_block(docs: pa.Table, grams: pa.Table) -> pa.Table:
     """Scores of the documents of one block, short of the size of the corpus, and how often that still has to count."""
     words, pairs, second, offsets = ngrams(docs.column("text").combine_chunks())
-    grams = np.unique(np.concatenate([words, pairs]))
-    totals = np.concatenate([np.zeros(0, np.int64), *(np.frombuffer(t.as_py(), np.int64) for t in answers.sort_by("part").column("totals"))])
-    count, together = totals[np.searchsorted(grams, words)], totals[np.searchsorted(grams, pairs)]
+    count, together = corpus_counts(grams, words), corpus_counts(grams, pairs)
     logs, alone = np.log(count), np.ones(len(words), np.int64)
     logs[second] += np.log(BACKOFF)
     seen = together >= LEAST_COUNT
@@ -88,9 +81,9 @@ def score_texts(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text")
     parts = (rows.agg(F.sum(F.octet_length("text"))).first()[0] or 0) // BLOCK_BYTES + 1
     # A hash of the text as well deals out rows that share an id.
     blocks = rows.withColumn("block", F.pmod(F.xxhash64("id", "text"), F.lit(parts))).groupBy("block")
-    asked = blocks.applyInArrow(_requester(parts), "part long, block long, grams binary, counts binary")
-    answers = asked.groupBy("part").applyInArrow(total_counts, "part long, block long, totals binary")
-    scored = blocks.cogroup(answers.groupBy("block")).applyInArrow(score_block, f"id {kind}, n_words long, log_score double, n_alone long")
+    counts = blocks.applyInArrow(block_counts, "block long, gram long, n long")
+    totals = counts.select("block", "gram", F.sum("n").over(Window.partitionBy("gram")).alias("total")).where("total > 1")
+    scored = blocks.cogroup(totals.groupBy("block")).applyInArrow(score_block, f"id {kind}, n_words long, log_score double, n_alone long")
     scored = stored(scored, "text_scores")
     n_corpus = scored.agg(F.sum("n_words")).first()[0] or 1
     score = F.col("log_score") - F.col("n_alone") * F.log(F.lit(float(n_corpus)))
