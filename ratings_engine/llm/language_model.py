@@ -4,11 +4,13 @@ The model is *stupid backoff* (Brants et al., 2007): a word scores the share of
 followed the word before it; a pair seen only once counts as unseen, and the word then
 scores 0.4 times its share of all words.
 
-Documents are dealt into blocks, and each block lists its distinct n-grams with their counts,
-one row for each.  The rows are partitioned by n-gram, where the counts of all blocks are added
-up: counting and looking up take one shuffle, and the number of rows grows with the text.
-Totals above 1 go back to the blocks that hold the n-gram; all others are 1.  Each block then
-adds up the scores of its documents.
+Documents are dealt into blocks, and each block counts its distinct n-grams.  The counts are
+partitioned by the hash of the n-gram, where those of all blocks are added up: counting and
+looking up take one shuffle.  Totals above 1 go back to the blocks that hold the n-gram; all
+others are 1.  Each block then adds up the scores of its documents.
+
+A hash takes eight bytes and a row some more, so n-grams travel in lists, one for each block and
+range of hashes.  The number of ranges is fixed: lists, like n-grams, grow in proportion to the text.
 """
 
 from __future__ import annotations
@@ -25,29 +27,54 @@ BACKOFF = 0.4
 #: Word pairs with fewer occurrences count as unseen.
 LEAST_COUNT = 2
 BLOCK_BYTES = 16_000_000
+#: N-grams are dealt into so many ranges of hashes, as a power of two.
+RANGE_BITS = 14
 
 
 def ngrams(texts: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
     """Hashes of all words and of all pairs, the second word of each pair, and where each text's words begin."""
-    rows = pa.record_batch([texts], names=["text"])
-    found = [word_hashes(part.column("text"), FOLDED) for part in pieces(rows, "text")]
-    hashes = np.concatenate([np.zeros(0, np.uint64), *(h for h, _ in found)])
-    offsets = np.concatenate([[0], np.cumsum(np.concatenate([np.zeros(0, np.int64), *(np.diff(o) for _, o in found)]))])
-    pairs, at, _ = sequences(hashes, offsets, 2)
-    return hashes, pairs, at + 1, offsets
+    hashes, pairs, second, lengths = [np.zeros(0, np.uint64)], [np.zeros(0, np.uint64)], [np.zeros(0, np.int64)], [np.zeros(1, np.int64)]
+    before = 0
+    for part in pieces(pa.record_batch([texts], names=["text"]), "text"):
+        words, offsets = word_hashes(part.column("text"), FOLDED)
+        found, at, _ = sequences(words, offsets, 2)
+        hashes.append(words)
+        pairs.append(found)
+        second.append(at + 1 + before)
+        lengths.append(np.diff(offsets))
+        before += len(words)
+    return np.concatenate(hashes), np.concatenate(pairs), np.concatenate(second), np.cumsum(np.concatenate(lengths))
 
 
 def block_counts(docs: pa.Table) -> pa.Table:
-    """``(block, gram, n)``: how often each word and each pair occurs in the documents of one block."""
-    words, pairs, _, _ = ngrams(docs.column("text").combine_chunks())
-    grams, counts = np.unique(np.concatenate([words, pairs]), return_counts=True)
-    block = np.full(len(grams), docs.column("block")[0].as_py(), np.int64)
-    return pa.table([pa.array(block), pa.array(grams.view(np.int64)), pa.array(counts)], names=["block", "gram", "n"])
+    """``(block, range, grams, counts)``: how often each word and each pair occurs in the documents of one block."""
+    # Sorted in place, as a block's n-grams are several times its text.
+    grams = np.concatenate(ngrams(docs.column("text").combine_chunks())[:2])
+    grams.sort()
+    starts = np.flatnonzero(np.append(True, grams[1:] != grams[:-1])[: len(grams)])
+    grams, counts = grams[starts], np.diff(starts, append=len(grams))
+    ranges = (grams >> np.uint64(64 - RANGE_BITS)).astype(np.int64)
+    # Equal counts next to each other take hardly any room once compressed.
+    order = np.lexsort((counts, ranges))
+    grams, counts = grams[order], counts[order]
+    ranges, starts = np.unique(ranges, return_index=True)
+    ends = pa.array(np.append(starts, len(grams)).astype(np.int32))
+    lists = [pa.ListArray.from_arrays(ends, pa.array(values)) for values in (grams.view(np.int64), counts)]
+    block = np.full(len(ranges), docs.column("block")[0].as_py(), np.int64)
+    return pa.table([pa.array(block), pa.array(ranges), *lists], names=["block", "range", "grams", "counts"])
+
+
+def add_up(counts: DataFrame) -> DataFrame:
+    """``(block, range, gram, total)``, the last two as lists: the n-grams of each block that occur more than once anywhere, with their totals."""
+    pairs = counts.repartition("range").select("range", "block", F.explode(F.arrays_zip("grams", "counts")).alias("x"))
+    total = F.sum("x.counts").over(Window.partitionBy("range", "gram"))
+    totals = pairs.withColumn("gram", F.col("x.grams")).select("range", "block", "gram", total.alias("total")).where("total > 1")
+    return totals.groupBy("range", "block").agg(F.array_sort(F.collect_list(F.struct("total", "gram"))).alias("x")).select("block", "range", "x.gram", "x.total")
 
 
 def corpus_counts(grams: pa.Table, wanted: np.ndarray) -> np.ndarray:
     """The total of each wanted n-gram; those without a row occur once."""
-    known, totals = (grams.column(c).to_numpy() for c in ("gram", "total"))
+    known, totals = (grams.column(c).combine_chunks().flatten().to_numpy() for c in ("gram", "total"))
     order = np.argsort(known)
     # One more entry, so that n-grams above all known ones have a place as well.
     known, totals = np.append(known[order], np.iinfo(np.int64).max), np.append(totals[order], 1)
@@ -81,9 +108,8 @@ def score_texts(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text")
     parts = (rows.agg(F.sum(F.octet_length("text"))).first()[0] or 0) // BLOCK_BYTES + 1
     # A hash of the text as well deals out rows that share an id.
     blocks = rows.withColumn("block", F.pmod(F.xxhash64("id", "text"), F.lit(parts))).groupBy("block")
-    counts = blocks.applyInArrow(block_counts, "block long, gram long, n long")
-    totals = counts.select("block", "gram", F.sum("n").over(Window.partitionBy("gram")).alias("total")).where("total > 1")
-    scored = blocks.cogroup(totals.groupBy("block")).applyInArrow(score_block, f"id {kind}, n_words long, log_score double, n_alone long")
+    counts = blocks.applyInArrow(block_counts, "block long, range long, grams array<long>, counts array<long>")
+    scored = blocks.cogroup(add_up(counts).groupBy("block")).applyInArrow(score_block, f"id {kind}, n_words long, log_score double, n_alone long")
     scored = stored(scored, "text_scores")
     n_corpus = scored.agg(F.sum("n_words")).first()[0] or 1
     score = F.col("log_score") - F.col("n_alone") * F.log(F.lit(float(n_corpus)))
