@@ -6,8 +6,8 @@ scores 0.4 times its share of all words.
 
 Documents are dealt into blocks, and each block counts its distinct n-grams.  The counts are
 partitioned by the hash of the n-gram, where those of all blocks are added up: counting and
-looking up take one shuffle.  Totals above 1 go back to the blocks that hold the n-gram; all
-others are 1.  Each block then adds up the scores of its documents.
+looking up take one shuffle.  Totals above 1 go back to the blocks that hold the n-gram, by its
+place in their list; all others are 1.  Each block then adds up the scores of its documents.
 
 A hash takes eight bytes and a row some more, so n-grams travel in lists, one for each block and
 range of hashes.  The number of ranges is fixed: lists, like n-grams, grow in proportion to the text.
@@ -65,27 +65,33 @@ def block_counts(docs: pa.Table) -> pa.Table:
 
 
 def add_up(counts: DataFrame) -> DataFrame:
-    """``(block, range, gram, total)``, the last two as lists: the n-grams of each block that occur more than once anywhere, with their totals."""
-    pairs = counts.repartition("range").select("range", "block", F.explode(F.arrays_zip("grams", "counts")).alias("x"))
+    """``(block, range, places, totals)``: which n-grams of each list occur more than once anywhere, and how often."""
+    each = counts.repartition("range").select("range", "block", F.posexplode(F.arrays_zip("grams", "counts")).alias("place", "x"))
     total = F.sum("x.counts").over(Window.partitionBy("range", "gram"))
-    totals = pairs.withColumn("gram", F.col("x.grams")).select("range", "block", "gram", total.alias("total")).where("total > 1")
-    return totals.groupBy("range", "block").agg(F.array_sort(F.collect_list(F.struct("total", "gram"))).alias("x")).select("block", "range", "x.gram", "x.total")
-
-
-def corpus_counts(grams: pa.Table, wanted: np.ndarray) -> np.ndarray:
-    """The total of each wanted n-gram; those without a row occur once."""
-    known, totals = (grams.column(c).combine_chunks().flatten().to_numpy() for c in ("gram", "total"))
-    order = np.argsort(known)
-    # One more entry, so that n-grams above all known ones have a place as well.
-    known, totals = np.append(known[order], np.iinfo(np.int64).max), np.append(totals[order], 1)
-    at = np.searchsorted(known, wanted.view(np.int64))
-    return np.where(known[at] == wanted.view(np.int64), totals[at], 1)
-
-
-def score_block(docs: pa.Table, grams: pa.Table) -> pa.Table:
+    totals = each.withColumn("gram", F.col("x.grams")).select("range", "block", "place", total.alias("total")).where("total > 1")
+    lists = totals.groupBy("range", "block").agg(F.array_sort(F.collect_list(F.struct("total", "place"))).alias("x"))
+    return lists.select("block", "range", F.col("x.place").alias("places"), F.col("x.total").alias("totals"))
+
+
+def corpus_counts(docs: pa.Table, answers: pa.Table) -> tuple[np.ndarray, np.ndarray]:
+    """The n-grams of a block in ascending order and their totals; those without an answer occur once."""
+    own = block_counts(docs)
+    lists = own.column("grams").combine_chunks()
+    grams, starts = lists.flatten().to_numpy().view(np.uint64), lists.offsets.to_numpy()
+    totals = np.ones(len(grams), np.int64)
+    places = answers.column("places").combine_chunks()
+    first = starts[np.searchsorted(own.column("range").to_numpy(), answers.column("range").to_numpy())]
+    at = np.repeat(first, np.diff(places.offsets.to_numpy())) + places.flatten().to_numpy()
+    totals[at] = answers.column("totals").combine_chunks().flatten().to_numpy()
+    order = np.argsort(grams)
+    return grams[order], totals[order]
+
+
+def score_block(docs: pa.Table, answers: pa.Table) -> pa.Table:
     """Scores of the documents of one block, short of the size of the corpus, and how often that still has to count."""
+    grams, totals = corpus_counts(docs, answers)
     words, pairs, second, offsets = ngrams(docs.column("text").combine_chunks())
-    count, together = corpus_counts(grams, words), corpus_counts(grams, pairs)
+    count, together = totals[np.searchsorted(grams, words)], totals[np.searchsorted(grams, pairs)]
     logs, alone = np.log(count), np.ones(len(words), np.int64)
     logs[second] += np.log(BACKOFF)
     seen = together >= LEAST_COUNT
