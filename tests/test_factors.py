@@ -64,3 +64,17 @@ def test_factor_neighbours_search_every_title_in_any_block_size(spark, monkeypat
     for title in vectors:
         nearest = sorted((t for t in vectors if t != title), key=lambda t: -unit[t] @ unit[title])[:4]
         assert [found[title, rank] for rank in (1, 2, 3, 4)] == nearest
+
+
+def test_groups_of_equal_titles_are_split_and_ranked_by_title(spark, monkeypatch):
+    # Most titles have the same factors, some the opposite ones, one has none.
+    rows = [(f"t{i:03d}", [1.0, 2.0] if i % 4 else [-1.0, -2.0]) for i in range(120)] + [("zero", [0.0, 0.0])]
+    frame = spark.createDataFrame(rows, "title string, factors array<float>")
+    monkeypatch.setattr(factors, "BLOCK", 16)
+    found = {(r.title, r["rank"]): (r.neighbour, r.distance) for r in factors.factor_neighbours(frame, k=3).collect()}
+    assert len(found) == 3 * 120
+    for title, own in rows[:-1]:
+        alike = sorted(t for t, other in rows if other == own and t != title)[:3]
+        assert [found[title, rank] for rank in (1, 2, 3)] == [(t, 0.0) for t in alike]
+    assert factors.factor_neighbours(frame.limit(0)).count() == 0
+    assert factors.factor_neighbours(frame.where("title = 't001'")).count() == 0
