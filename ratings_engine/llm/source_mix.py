@@ -25,6 +25,8 @@ BLOCKS = 1 << 15
 WEIGHTS = (1, 2, 3)
 MOST_COPIES = 3
 SHARDS = 16
+#: Most rows of a table of sources or blocks that is sent to every task; they take some 10 MB.
+MOST_SENT = 100_000
 
 
 def word_count(text: Column) -> Column:
@@ -80,6 +82,12 @@ def deal(counts: np.ndarray, shards: int, draw: np.random.Generator) -> np.ndarr
     return np.concatenate([deal(first, half, draw), deal(counts - first, shards - half, draw)])
 
 
+def to_join(spark: SparkSession, rows: list[tuple], schema: str) -> DataFrame:
+    """A table for joins: sent to every task if it is small, else shuffled like any other."""
+    table = spark.createDataFrame(rows, schema)
+    return F.broadcast(table) if len(rows) <= MOST_SENT else table
+
+
 def plan_mix(docs: DataFrame, text_col: str = "text", source_col: str = "source", id_col: str = "doc_id", shards: int = SHARDS, seed: int = 0) -> DataFrame:
     """Every row of ``docs`` with ``size``, ``source_size``, ``target`` and the ``shards`` that get a copy of it.
 
@@ -100,7 +108,7 @@ def plan_mix(docs: DataFrame, text_col: str = "text", source_col: str = "source"
     counts = block_counts(sizes, wanted)
     firsts = np.cumsum([0, *counts]).tolist()
     sources = [(row.source, *rest) for row, *rest in zip(found, firsts, counts, sizes, wanted)]
-    cut = F.broadcast(spark.createDataFrame(sources, f"_source {kind}, _first long, _count long, source_size long, target double"))
+    cut = to_join(spark, sources, f"_source {kind}, _first long, _count long, source_size long, target double")
     block = F.col("_first") + F.pmod("_place", "_count")
 
     blocks = rows.join(cut, F.col("source").eqNullSafe(F.col("_source"))).select(block.alias("block"), "_place", "size")
@@ -119,15 +127,15 @@ def plan_mix(docs: DataFrame, text_col: str = "text", source_col: str = "source"
             copies[table[i][at][0]].append(shard)
 
     gaps = {table[i][last][0]: left for i, (_, last, left) in enumerate(drawn) if last is not None}
-    opened = blocks.join(F.broadcast(spark.createDataFrame(list(gaps.items()), "block long, gap double")), "block").where("size <= gap")
+    opened = blocks.join(to_join(spark, list(gaps.items()), "block long, gap double"), "block").where("size <= gap")
     so_far = F.sum("size").over(Window.partitionBy("block").orderBy("_place"))
     ends = dict(map(tuple, opened.withColumn("so_far", so_far).where("so_far <= gap").groupBy("block").agg(F.max("_place")).collect()))
     plan = [(number, own, gaps.get(number), ends.get(number)) for number, own in copies.items()]
-    planned = spark.createDataFrame(plan, "_block long, _shards array<int>, _gap double, _end long")
+    planned = to_join(spark, plan, "_block long, _shards array<int>, _gap double, _end long")
 
     new = ["size", "source_size", "target", "shards"]
     kept = docs.drop(*new).withColumns({"size": word_count(docs[text_col]), "_place": place})
-    kept = kept.join(cut, F.col(source_col).eqNullSafe(F.col("_source"))).withColumn("_block", block).join(F.broadcast(planned), "_block")
+    kept = kept.join(cut, F.col(source_col).eqNullSafe(F.col("_source"))).withColumn("_block", block).join(planned, "_block")
     fills = (F.col("size") <= F.col("_gap")) & (F.col("_place") <= F.col("_end"))
     extra = F.array(F.pmod(F.xxhash64("_place"), F.lit(shards)).cast("int"))
     kept = kept.withColumn("shards", F.when(fills, F.concat("_shards", extra)).otherwise(F.col("_shards")))
