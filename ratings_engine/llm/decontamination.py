@@ -131,8 +131,8 @@ def contaminated(docs: DataFrame, benchmark: DataFrame, id_col: str = "doc_id",
 
     ``start`` and ``end`` bound the longest overlap, as word indices in the document,
     and ``n_same`` counts its equal words.  Words are runs of letters and digits;
-    case and punctuation do not matter.  Documents and items without words match
-    nothing.  A repeated document row is reported once for each row, a repeated
+    case and punctuation do not matter.  Documents without words match nothing, nor do
+    items of fewer than four words: texts that short stand in many clean documents.  A repeated document row is reported once for each row, a repeated
     item once.  ``benchmark`` has integer ``item_id`` and ``text``; rows with a null in
     either are ignored, as are other columns.
     """
