@@ -22,7 +22,7 @@ from ratings_engine.llm.stored import stored
 SEPARATORS = r"[\x00-\x2F\x3A-\x60\x7B-\x7F]"
 #: Phrases that name a licence by themselves.
 PHRASES = {"mit license": "mit", "apache license": "apache", "general public license": "gpl"}
-#: Label, opening words of the usual notice, and the phrase in it that must be there.
+#: Label, opening words of the usual notice, and the phrase in it that must be there.  Whole notices begin with these words.
 NOTICES = [
     ("mit", "Permission is hereby granted, free of charge, to any person obtaining a copy of this software and associated documentation files", "granted free of charge to any person"),
     ("mit", "Released under the MIT License", "mit license"),
@@ -39,17 +39,15 @@ NOTICES = [
     ("cc-by", "licensed under a Creative Commons Attribution 4.0 International License", "creative commons attribution"),
     ("unlicense", "This is free and unencumbered software released into the public domain", "unencumbered software"),
 ]
-#: So many of a document's rarest words of each notice are looked up: two more at least than a notice may lack.
-RAREST = 12
 #: Share of a notice's words that must stand in place.
 LEAST_SHARE = 0.6
 CAPITALS, SMALL = "ABCDEFGHIJKLMNOPQRSTUVWXYZ", "abcdefghijklmnopqrstuvwxyz"
 
 
-def notice_words() -> list[tuple[int, str, str, int, bool, int]]:
+def notice_words(notices: list[tuple[str, str, str]]) -> list[tuple[int, str, str, int, bool, int]]:
     """Every notice word as (notice, label, word, position, whether it is in the key phrase, words in the notice)."""
     rows = []
-    for number, (label, notice, key) in enumerate(NOTICES):
+    for number, (label, notice, key) in enumerate(notices):
         found, phrase = (re.findall("[a-z0-9]+", text.lower()) for text in (notice, key))
         start = next(i for i in range(len(found)) if found[i : i + len(phrase)] == phrase)
         rows += [(number, label, w, i, start <= i < start + len(phrase), len(found)) for i, w in enumerate(found)]
@@ -75,17 +73,19 @@ def phrase_places(found: Column) -> Column:
     return F.when(F.array_contains(found, "license"), places).otherwise(F.array().cast("array<struct<label: string, at: int>>"))
 
 
-def find_licences(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
+def find_licences(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", notices: list[tuple[str, str, str]] = NOTICES) -> DataFrame:
     """``(id, n_words, phrases, notices)`` for every row of ``docs``.
 
     ``phrases`` has label and first word of each licence name, ``notices`` has label,
     first word and matched share of each licence notice.  Null and empty texts have
     neither.  Rows that repeat an id share their notices; rows with a null id have
-    none.  Other columns are ignored.
+    none.  Other columns are ignored.  ``notices`` are the templates to look for, in the
+    form of :data:`NOTICES`, of any length.
     """
     spark = docs.sparkSession
-    index = spark.createDataFrame(notice_words(), "notice int, label string, word string, place int, in_key boolean, length int")
-    known = sorted({row[2] for row in notice_words()})
+    templates = notice_words(notices)
+    index = spark.createDataFrame(templates, "notice int, label string, word string, place int, in_key boolean, length int")
+    known = sorted({row[2] for row in templates})
 
     folded = F.translate(text_col, CAPITALS, SMALL)
     hits = lambda w: F.filter(F.transform(w, lambda x, i: F.struct(x.alias("word"), i.alias("at"))), lambda x: x["word"].isin(known))
@@ -94,24 +94,25 @@ def find_licences(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text
 
     has = F.transform("hits", lambda x: x["word"])
     frequency = rows.select(F.explode(F.array_distinct(has)).alias("word")).groupBy("word").agg(F.count(F.lit(1)).alias("n_docs"))
-    keys = F.array(*(F.array(*(F.lit(w) for w in sorted(set(key.split())))) for _, _, key in NOTICES))
+    keys = F.array(*(F.array(*(F.lit(w) for w in sorted(set(key.split())))) for _, _, key in notices))
     possible = let(has, lambda own: F.exists(keys, lambda key: F.size(F.array_except(key, own)) == 0))
     held = rows.where(F.col("id").isNotNull() & possible).select("id", F.explode("hits").alias("hit")).select("id", "hit.*").distinct()
 
     # The index and the word frequencies have one row for each word of the notices above, so they are small.
     placed = held.join(F.broadcast(index), "word").withColumn("shift", F.col("at") - F.col("place"))
     rarity = F.dense_rank().over(Window.partitionBy("id", "notice").orderBy("n_docs", "word"))
-    looked_up = placed.join(F.broadcast(frequency), "word").withColumn("rarity", rarity).where(F.col("rarity") <= RAREST)
+    # Two words more than a notice may lack: at least two of them stand in place in every notice that can pass.
+    looked_up = placed.join(F.broadcast(frequency), "word").withColumn("rarity", rarity).where(F.col("rarity") <= F.col("length") * (1 - LEAST_SHARE) + 2)
     spot = ["id", "notice", "shift"]
     supported = looked_up.groupBy(*spot).agg(F.count(F.lit(1)).alias("support")).where("support > 1")
     checked = placed.groupBy(*spot, "label", "length").agg(F.count(F.lit(1)).alias("n"), F.sum(F.col("in_key").cast("int")).alias("n_key"))
-    sizes = F.array(*(F.lit(len(key.split())) for _, _, key in NOTICES))
+    sizes = F.array(*(F.lit(len(key.split())) for _, _, key in notices))
     checked = checked.join(supported, spot, "left_semi").withColumn("share", F.col("n") / F.col("length"))
     checked = checked.where((F.col("share") >= LEAST_SHARE) & (F.col("n_key") == F.get(sizes, F.col("notice"))))
     notice = F.struct("label", F.greatest("shift", F.lit(0)).alias("at"), "share")
-    notices = checked.groupBy("id").agg(F.sort_array(F.collect_set(notice)).alias("notices"))
-    found = rows.join(notices, "id", "left")
-    none = F.array().cast(notices.schema["notices"].dataType)
+    quoted = checked.groupBy("id").agg(F.sort_array(F.collect_set(notice)).alias("notices"))
+    found = rows.join(quoted, "id", "left")
+    none = F.array().cast(quoted.schema["notices"].dataType)
     return found.select(F.col("id").alias(id_col), "n_words", "phrases", F.coalesce("notices", none).alias("notices"))
 
 
