@@ -13,7 +13,7 @@ dots AS (
 all_pairs AS (SELECT x.title AS a, y.title AS b FROM popular x, popular y WHERE x.title <> y.title),
 dist AS (
   SELECT ap.a, ap.b,
-         coalesce(greatest(0.0, 1 - d.dot / (na.norm * nb.norm)), 1.0) AS distance
+         greatest(0.0, 1 - coalesce(d.dot / (na.norm * nb.norm), 0.0)) AS distance
   FROM all_pairs ap
   LEFT JOIN dots d ON d.a = ap.a AND d.b = ap.b
   JOIN norms na ON na.title = ap.a JOIN norms nb ON nb.title = ap.b),

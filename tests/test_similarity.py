@@ -46,12 +46,12 @@ def random_matrix(rng, n_items: int, n_users: int, density: float, zero_items: i
     return items, cells
 
 
-def spark_neighbours(spark, items, cells, k, queries=None, max_items_per_task=similarity.MAX_ITEMS_PER_TASK):
+def spark_neighbours(spark, items, cells, k, queries=None, **limits):
     cells_df = spark.createDataFrame(cells, "title string, user_id bigint, value double")
     items_df = spark.createDataFrame([(t,) for t in items], "title string")
     q = None if queries is None else spark.createDataFrame([(t,) for t in queries], "title string")
     vectors = similarity.item_vectors(cells_df)
-    result = similarity.nearest(items_df, vectors, k, queries=q, max_items_per_task=max_items_per_task)
+    result = similarity.nearest(items_df, vectors, k, queries=q, **limits)
     got: dict[str, list[tuple[int, str, float]]] = {}
     for r in result.collect():
         got.setdefault(r.title, []).append((r.rank, r.neighbour, r.distance))
@@ -157,3 +157,24 @@ def test_salting_on_real_heavy_readers(spark, sf001):
 
     assert rows(salted) == rows(plain)
     assert similarity.salted_vectors(vectors, max_items_per_task=3).agg(F.max("_salts")).first()[0] > 1
+
+
+@pytest.mark.parametrize("busy_items", [1, 4, 8])
+def test_busy_readers_change_no_neighbour(spark, busy_items):
+    rng = np.random.default_rng(17)
+    items, cells = random_matrix(rng, 18, 30, 0.2, zero_items=1)
+    cells += [(t, 100 + u, float(rng.integers(1, 11))) for t in items[1:] for u in range(2)]  # two readers of every title
+    want = brute_force(cells, items, 4)
+    assert_same(spark_neighbours(spark, items, cells, 4, busy_items=busy_items), want)
+    queries = ["t000", "t003", "t009"]
+    assert_same(spark_neighbours(spark, items, cells, 4, queries=queries, busy_items=busy_items), {t: want[t] for t in queries})
+
+
+def test_a_reader_of_every_title_yields_no_product_of_titles(spark):
+    # 40 groups of 6 alike titles with readers of their own, and one reader who rated all 240.
+    cells = [(f"t{g:02d}{i}", g * 10 + u, 8.0 - (i + u) % 3) for g in range(40) for i in range(6) for u in range(8)]
+    cells += [(t, 999, 5.0) for t in sorted({t for t, _, _ in cells})]
+    units = similarity.item_vectors(spark.createDataFrame(cells, "title string, user_id bigint, value double"))
+    units = units.selectExpr("cast(substr(title, 2) as int) AS item", "user_id AS feature", "value / norm AS value")
+    busy = spark.createDataFrame([(999,)], "feature bigint")
+    assert similarity.likely_dots(units, busy, 5).count() == 240 * 5
