@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import duckdb
 
+from ratings_engine.operators import refresh
 from ratings_engine.plans import jobs, reference_sql
 from ratings_engine.sources import store
 from tests.compare import TABLES
@@ -89,3 +90,16 @@ def test_hit_rate_matches_a_brute_force_count(spark, sf001):
     assert row.n_pairs == len(later)
     assert row.n_hits == len(later & suggested)
     assert row.baseline_hits == sum(1 for _, t in later if t in top)
+
+
+def test_few_changes_leave_other_lists_alone(spark):
+    # Made up for this test: 12 titles, and new rows for two of them, one of which becomes popular.
+    books = spark.createDataFrame([(f"i{t}", f"t{t:02d}") for t in range(12)], "isbn string, title string")
+    old = [(u, f"i{t}", float(1 + (u * t) % 9)) for t in range(12) for u in range(24) if (u * 7 + t * 5) % 4 < 2 and (t != 11 or u < 4)]
+    new = [(u, "i11", 9.0) for u in range(5, 15)] + [(3, "i4", 2.0), (40, "i4", 8.0)]
+    schema = "user_id bigint, isbn string, rating double"
+    keep = lambda df, _: df.localCheckpoint()
+    before = refresh.build_state(spark.createDataFrame(old, schema), books, 6, 3, keep)
+    want = refresh.build_state(spark.createDataFrame(old + new, schema), books, 6, 3, keep)
+    order = lambda state: sorted((r.title, r["rank"], r.neighbour, round(r.distance, 9)) for r in state.neighbours.collect())
+    assert order(refresh.refresh_state(before, spark.createDataFrame(new, schema), books, 6, 3, keep, few=1)) == order(want) != order(before)
