@@ -178,3 +178,15 @@ def test_a_reader_of_every_title_yields_no_product_of_titles(spark):
     units = units.selectExpr("cast(substr(title, 2) as int) AS item", "user_id AS feature", "value / norm AS value")
     busy = spark.createDataFrame([(999,)], "feature bigint")
     assert similarity.likely_dots(units, busy, 5).count() == 240 * 5
+
+
+def test_readers_are_busy_only_with_more_pairs_than_the_matrix_has_cells(spark, monkeypatch):
+    cells = [(f"t{g:02d}{i}", g * 10 + u, 8.0 - (i + u) % 3) for g in range(40) for i in range(6) for u in range(8)]
+    titles = sorted({t for t, _, _ in cells})
+    cells += [(t, 999, 5.0) for t in titles] + [(t, 998, 5.0) for t in titles[:30]]
+    seen = []
+    search = similarity.likely_dots
+    monkeypatch.setattr(similarity, "BUSY_ITEMS", 10)
+    monkeypatch.setattr(similarity, "likely_dots", lambda units, busy, *rest: seen.extend(r.feature for r in busy.collect()) or search(units, busy, *rest))
+    assert_same(spark_neighbours(spark, titles, cells, 5), brute_force(cells, titles, 5))
+    assert seen == [999]
