@@ -107,14 +107,18 @@ def isbn_check(books: DataFrame, ratings: DataFrame) -> DataFrame:
 def orphan_ratings(ratings: DataFrame, books: DataFrame, users: DataFrame) -> DataFrame:
     """Rating rows pointing to an unknown edition or an unknown reader.
 
-    Ratings are reduced per key before the anti-join, so the hot edition or
-    reader is one row by the time anything is shuffled to match keys.
+    Known keys and ratings are matched by grouping them together, which reduces
+    the hot edition or reader to one row in each task before anything is shuffled.
+    An anti-join doesn't do: the optimizer moves it below the grouping, where it
+    shuffles and sorts every rating.
     """
     flag = F.when(explicit(F.col("rating")), F.lit(1)).otherwise(F.lit(0))
 
     def orphans(key: str, known: DataFrame, reason: str) -> DataFrame:
-        per_key = ratings.groupBy(key).agg(F.count(F.lit(1)).alias("n"), F.sum(flag).alias("e"))
-        return per_key.join(known.select(key).distinct(), key, "left_anti").agg(
+        rated = ratings.select(key, F.lit(1).alias("n"), flag.alias("e"), F.lit(False).alias("known"))
+        listed = known.where(F.col(key).isNotNull()).select(key, F.lit(0).alias("n"), F.lit(0).alias("e"), F.lit(True).alias("known"))
+        per_key = rated.unionByName(listed).groupBy(key).agg(F.sum("n").alias("n"), F.sum("e").alias("e"), F.max("known").alias("known"))
+        return per_key.where(~F.col("known")).agg(
             F.lit(reason).alias("reason"),
             F.coalesce(F.sum("n"), F.lit(0)).cast("bigint").alias("n_rows"),
             F.coalesce(F.sum("e"), F.lit(0)).cast("bigint").alias("n_explicit"),
