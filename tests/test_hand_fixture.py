@@ -149,3 +149,9 @@ def test_rating_mix_separates_implicit_zeros(spark, hand):
     assert alder.implicit_share == pytest.approx(0.25)
     dogwood = mix["Dogwood"]  # one missing rating: counted as a row, not in the means
     assert (dogwood.n_rows, dogwood.n_implicit, dogwood.n_explicit, dogwood.avg_all) == (3, 0, 2, 10.0)
+
+
+def test_author_recommendations_merge_listings_before_the_requests_are_answered(spark, hand):
+    found = jobs.author_recommendations(spark, hand)
+    assert found.count() == found.distinct().count() > 0
+    assert not found._jdf.queryExecution().optimizedPlan().toString().startswith("Aggregate")
