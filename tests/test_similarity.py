@@ -190,3 +190,20 @@ def test_readers_are_busy_only_with_more_pairs_than_the_matrix_has_cells(spark,
     monkeypatch.setattr(similarity, "likely_dots", lambda units, busy, *rest: seen.extend(r.feature for r in busy.collect()) or search(units, busy, *rest))
     assert_same(spark_neighbours(spark, titles, cells, 5), brute_force(cells, titles, 5))
     assert seen == [999]
+
+
+def test_pairs_are_stored_as_sums_of_whole_ratings(spark, monkeypatch):
+    # Whole numbers take a fraction of the room of products of scaled vectors.
+    items, cells = random_matrix(np.random.default_rng(19), 18, 30, 0.3)
+    cells = [(t, u, float(round(v))) for t, u, v in cells] + [(t, 999, 5.0) for t in items]
+    stored = []
+    write = similarity.store.write_snapshot
+
+    def recorded(df, table_dir, *rest):
+        if table_dir.endswith("/pairs"):
+            stored.extend(r["dot"] for r in df.collect())
+        return write(df, table_dir, *rest)
+
+    monkeypatch.setattr(similarity.store, "write_snapshot", recorded)
+    assert_same(spark_neighbours(spark, items, cells, 4, busy_items=17), brute_force(cells, items, 4))
+    assert stored and all(dot == round(dot) for dot in stored)
