@@ -207,3 +207,35 @@ def test_pairs_are_stored_as_sums_of_whole_ratings(spark, monkeypatch):
     monkeypatch.setattr(similarity.store, "write_snapshot", recorded)
     assert_same(spark_neighbours(spark, items, cells, 4, busy_items=17), brute_force(cells, items, 4))
     assert stored and all(dot == round(dot) for dot in stored)
+
+
+@pytest.mark.parametrize("queries", [None, [0, 5, 6, 15, 30]])
+def test_listed_items_give_the_dots_of_all_pairs(spark, queries):
+    rng = np.random.default_rng(23)
+    _, cells = random_matrix(rng, 40, 12, 0.4)
+    units = spark.createDataFrame([(int(t[1:]), u, v, 1.0) for t, u, v in cells], "item int, feature bigint, value double, norm double")
+    m = np.zeros((40, 12))
+    for t, u, v in cells:
+        m[int(t[1:]), u] = v
+    asked = set(range(40) if queries is None else queries)
+    want = {(a, b): m[a] @ m[b] for a in range(40) for b in range(a + 1, 40) if m[a] @ m[b] and asked & {a, b}}
+    found = similarity.listed_dots(units, None if queries is None else spark.createDataFrame([(q,) for q in queries], "item int")).collect()
+    assert len(found) == len(want)
+    assert {(min(r.a, r.b), max(r.a, r.b)): r.dot for r in found} == pytest.approx(want)
+
+
+def test_pairs_are_summed_where_they_are_made(spark, monkeypatch):
+    # Pairs outnumber the cells many times over, so they must not be shuffled.
+    items, cells = random_matrix(np.random.default_rng(29), 18, 30, 0.3)
+    cells += [(t, 999, 5.0) for t in items]
+    plans = []
+    write = similarity.store.write_snapshot
+
+    def recorded(df, table_dir, *rest):
+        if table_dir.endswith("/pairs"):
+            plans.append(df._jdf.queryExecution().executedPlan().toString())
+        return write(df, table_dir, *rest)
+
+    monkeypatch.setattr(similarity.store, "write_snapshot", recorded)
+    assert_same(spark_neighbours(spark, items, cells, 4, busy_items=17), brute_force(cells, items, 4))
+    assert len(plans) == 1 and "hashpartitioning(a#" not in plans[0]
