@@ -239,3 +239,13 @@ def test_pairs_are_summed_where_they_are_made(spark, monkeypatch):
     monkeypatch.setattr(similarity.store, "write_snapshot", recorded)
     assert_same(spark_neighbours(spark, items, cells, 4, busy_items=17), brute_force(cells, items, 4))
     assert len(plans) == 1 and "hashpartitioning(a#" not in plans[0]
+
+
+def test_all_distances_come_without_a_shuffle_of_pairs(spark):
+    items, cells = random_matrix(np.random.default_rng(31), 18, 30, 0.3)
+    cells += [(t, 999, 5.0) for t in items]
+    found = similarity.cosine_distances(similarity.item_vectors(spark.createDataFrame(cells, "title string, user_id bigint, value double")))
+    plan = found._jdf.queryExecution().executedPlan().toString()
+    assert "hashpartitioning(a#" not in plan and "hashpartitioning(b#" not in plan
+    want = {(a, b): d for a, rows in brute_force(cells, items, 17).items() for b, d in rows}
+    assert {(r.title_a, r.title_b): r.distance for r in found.collect()} == pytest.approx(want, abs=1e-9)
